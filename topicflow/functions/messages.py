@@ -77,9 +77,12 @@ CHANGE_SCHEMA = T.StructType(
 
 
 def parse(text: Column | str, schema: T.DataType) -> Column:
-    """Permissive ``from_json`` of a text column against ``schema``."""
+    """Permissive ``from_json`` of a text column against ``schema``.
+
+    Text that is not valid UTF-8 is malformed and parses to null.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schema)
+    return F.when(F.is_valid_utf8(c), F.from_json(c, schema))
 
 
 def is_json_object(text: Column | str) -> Column:

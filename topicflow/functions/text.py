@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Java regex white space at either end of a string (space, tab, newline, CR, FF, VT).
 _OUTER_WS = r"^\s+|\s+$"
@@ -24,7 +25,7 @@ def strip_ws(col: Column | str) -> Column:
     return F.regexp_replace(c, _OUTER_WS, "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc(s: pd.Series) -> pd.Series:
     # Spark has no built-in Unicode normalisation; this small vectorised helper does only that.
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))

@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_HOT_SHARE = 1e-5
+# A key is only cut into segments once it has at least this many rows.
+DEFAULT_HOT_MIN_ROWS = 100_000
 DEFAULT_BUCKET_SECONDS = 60
 # Segment width when the leading order column is a number (offsets, log positions).
 DEFAULT_BUCKET_SIZE = 100_000
@@ -36,14 +38,17 @@ DEFAULT_BUCKET_SIZE = 100_000
 _SEG = "_seg"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the non-null-key rows: at most ``1 / share`` rows.
+def hot_keys(
+    df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE, min_rows: int = DEFAULT_HOT_MIN_ROWS
+) -> DataFrame:
+    """Keys holding at least ``share`` of the non-null-key rows (and ``min_rows``): at most
+    ``1 / share`` rows.
 
     Counting combines map-side, and the threshold is a scalar subquery, so nothing is collected.
     Any key set gives correct scans; this one only decides where to cut.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    threshold = counts.select((F.sum("_n") * F.lit(share)).alias("_t")).scalar()
+    threshold = counts.select(F.greatest(F.sum("_n") * F.lit(share), F.lit(min_rows)).alias("_t")).scalar()
     return counts.where(F.col("_n") >= threshold).select(key)
 
 
@@ -177,19 +182,30 @@ def ewma(
         + [T.StructField("_m", T.LongType(), False), T.StructField("_local", T.DoubleType(), False)]
     )
 
-    def local_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        v = pdf[value].to_numpy(dtype="float64")
-        acc = np.empty(len(v))
-        e = 0.0
-        for i, x in enumerate(v):
-            e = decay * e + alpha * x
-            acc[i] = e
-        pdf["_m"] = np.arange(1, len(v) + 1, dtype="int64")
-        pdf["_local"] = acc
-        return pdf
-
-    local = seg.groupBy(key, _SEG).applyInPandas(local_pass, local_schema)
+    def local_pass(batches):
+        # Rows arrive sorted by (key, segment, order); a run may continue into the next batch.
+        last, e, m = None, 0.0, 0
+        for pdf in batches:
+            keys = list(zip(pdf[key].tolist(), pdf[_SEG].tolist()))
+            v = pdf[value].to_numpy(dtype="float64")
+            acc = np.empty(len(v))
+            ms = np.empty(len(v), dtype="int64")
+            for i, (k, x) in enumerate(zip(keys, v)):
+                if k != last:
+                    last, e, m = k, 0.0, 0
+                e = decay * e + alpha * x
+                m += 1
+                acc[i] = e
+                ms[i] = m
+            pdf["_m"] = ms
+            pdf["_local"] = acc
+            yield pdf
+
+    local = (
+        seg.repartition(key, _SEG)
+        .sortWithinPartitions(key, _SEG, *order)
+        .mapInPandas(local_pass, local_schema)
+    )
 
     summary = local.groupBy(key, _SEG).agg(
         F.max("_m").alias("_n"),
@@ -200,16 +216,20 @@ def ewma(
         [in_schema[key], T.StructField(_SEG, T.LongType(), False), T.StructField("_carry", T.DoubleType(), False)]
     )
 
-    def carry_pass(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_SEG, kind="mergesort").reset_index(drop=True)
-        c = float(pdf["_first"].iloc[0])
-        carries = np.empty(len(pdf))
-        for i, (n, end) in enumerate(zip(pdf["_n"].to_numpy(), pdf["_end"].to_numpy())):
-            carries[i] = c
-            c = decay ** int(n) * c + float(end)
-        return pd.DataFrame({key: pdf[key], _SEG: pdf[_SEG], "_carry": carries})
-
-    carry = summary.groupBy(key).applyInPandas(carry_pass, carry_schema)
+    def carry_pass(batches):
+        # Segment summaries sorted by (key, segment): the carry runs along each key's segments.
+        last, c = None, 0.0
+        for pdf in batches:
+            carries = np.empty(len(pdf))
+            rows = zip(pdf[key].tolist(), pdf["_n"].to_numpy(), pdf["_end"].to_numpy(), pdf["_first"].to_numpy())
+            for i, (k, n, end, first) in enumerate(rows):
+                if k != last:
+                    last, c = k, float(first)
+                carries[i] = c
+                c = decay ** int(n) * c + float(end)
+            yield pd.DataFrame({key: pdf[key], _SEG: pdf[_SEG], "_carry": carries})
+
+    carry = summary.repartition(key).sortWithinPartitions(key, _SEG).mapInPandas(carry_pass, carry_schema)
     joined = local.join(carry, [key, _SEG])
     result = F.pow(F.lit(decay), F.col("_m")) * F.col("_carry") + F.col("_local")
     return joined.select(*[F.col(c) for c in df.columns], result.alias(out))

@@ -200,3 +200,112 @@ def approx_distinct_devices_hourly(spark: SparkSession, root: str, rsd: float =
     return events.groupBy(utc_hour("event_time").alias("hour")).agg(
         F.approx_count_distinct("device_id", rsd).alias("devices_approx")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to test the jobs
+# above against a plain single-node formulation.
+
+
+def _duck_instant(tok: str) -> str:
+    """DuckDB form of the event-time rule, giving a UTC timestamp without zone."""
+    d = "[0-9]"
+    date = f"{d}{{4}}-{d}{{2}}-{d}{{2}}"
+    clock = f"{d}{{2}}:{d}{{2}}(:{d}{{2}}(\\.{d}{{1,9}})?)?"
+    return f"""CASE
+    WHEN regexp_full_match({tok}, '-?{d}{{1,10}}') THEN to_timestamp(CAST({tok} AS BIGINT)) AT TIME ZONE 'UTC'
+    WHEN regexp_full_match({tok}, '-?{d}{{11,15}}') THEN make_timestamp(CAST({tok} AS BIGINT) * 1000)
+    WHEN regexp_full_match({tok}, '{date}') THEN TRY_CAST({tok} || 'T00:00:00Z' AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+    WHEN regexp_full_match({tok}, '{date}[T ]{clock}') THEN TRY_CAST({tok} || 'Z' AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+    WHEN regexp_full_match({tok}, '{date}[T ]{clock}(Z|[+-]{d}{{2}}(:?{d}{{2}})?)') THEN TRY_CAST({tok} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+  END"""
+
+
+STATUS_EVENTS_SQL = f"""
+WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM status_msgs),
+t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, TRY(decode(value)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
+f AS (
+  SELECT "partition", "offset", broker_time,
+         json_extract_string(obj, '$.device_id') AS device_id,
+         lower(regexp_replace(json_extract_string(obj, '$.status'), '^\\s+|\\s+$', '', 'g')) AS s,
+         {_duck_instant("json_extract_string(obj, '$.timestamp')")} AS event_time
+  FROM o
+)
+SELECT "partition", "offset", broker_time, device_id,
+       CASE WHEN s IN ('active', 'idle', 'maintenance', 'fault', 'offline') THEN s ELSE 'other' END AS status,
+       event_time
+FROM f WHERE device_id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+_ORDERED = """
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time, broker_time, "partition", "offset") AS rn,
+         lag(status) OVER w AS prev_status, lag(event_time) OVER w AS prev_time, lead(event_time) OVER w AS next_time
+  FROM status_events
+  WINDOW w AS (PARTITION BY device_id ORDER BY event_time, broker_time, "partition", "offset")
+"""
+
+STATUS_HOURLY_COUNTS_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL})
+SELECT date_trunc('hour', event_time) AS hour, status, count(*) AS events, count(DISTINCT device_id) AS devices
+FROM status_events GROUP BY 1, 2
+"""
+
+STATUS_DWELL_TIME_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}), e AS ({_ORDERED})
+SELECT device_id, status, sum((epoch_us(next_time) - epoch_us(event_time)) / 1e6) AS seconds, count(*) AS events
+FROM e WHERE next_time IS NOT NULL GROUP BY 1, 2
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}), e AS ({_ORDERED})
+SELECT prev_status AS from_status, status AS to_status, count(*) AS transitions
+FROM e WHERE rn > 1 GROUP BY 1, 2
+"""
+
+HEARTBEAT_GAPS_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}), e AS ({_ORDERED})
+SELECT device_id, prev_time AS gap_start, event_time AS gap_end,
+       CAST(floor((epoch_us(event_time) - epoch_us(prev_time)) / 1000000) AS BIGINT) AS gap_seconds
+FROM e WHERE epoch_us(event_time) - epoch_us(prev_time) > 7200000000
+"""
+
+DEVICE_ACTIVITY_SESSIONS_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}), e AS ({_ORDERED}),
+s AS (
+  SELECT *, sum(CASE WHEN prev_time IS NULL OR epoch_us(event_time) - epoch_us(prev_time) > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY event_time, broker_time, "partition", "offset") AS session
+  FROM e
+)
+SELECT device_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
+FROM s GROUP BY device_id, session
+"""
+
+FAULT_EPISODES_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}), e AS ({_ORDERED}),
+r AS (
+  SELECT *, sum(CASE WHEN prev_status IS NULL OR prev_status <> status THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY event_time, broker_time, "partition", "offset") AS run
+  FROM e
+)
+SELECT device_id, min(event_time) AS episode_start, max(event_time) AS episode_end, count(*) AS events,
+       arg_max(next_time, rn) AS recovered_at
+FROM r WHERE status = 'fault' GROUP BY device_id, run
+"""
+
+STATUS_PIVOT_DAILY_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL})
+SELECT device_id, CAST(event_time AS DATE) AS day,
+       count(*) FILTER (WHERE status = 'active') AS active,
+       count(*) FILTER (WHERE status = 'idle') AS idle,
+       count(*) FILTER (WHERE status = 'maintenance') AS maintenance,
+       count(*) FILTER (WHERE status = 'fault') AS fault,
+       count(*) FILTER (WHERE status = 'offline') AS offline,
+       count(*) FILTER (WHERE status = 'other') AS other
+FROM status_events GROUP BY 1, 2
+"""
+
+DEVICE_LATEST_STATUS_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL})
+SELECT device_id, arg_max(status, (event_time, broker_time, "partition", "offset")) AS status, max(event_time) AS event_time
+FROM status_events GROUP BY 1
+"""
