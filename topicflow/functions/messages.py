@@ -86,11 +86,12 @@ def parse(text: Column | str, schema: T.DataType) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is valid UTF-8 holding exactly one JSON object (null for null text)."""
+    """True when the text is valid UTF-8 holding exactly one JSON object; false otherwise."""
     c = F.col(text) if isinstance(text, str) else text
-    return (
+    return F.coalesce(
         F.is_valid_utf8(c)
         & F.json_object_keys(c).isNotNull()
         & c.rlike(r"^\s*\{")
-        & c.rlike(r"\}\s*$")
+        & c.rlike(r"\}\s*$"),
+        F.lit(False),
     )
