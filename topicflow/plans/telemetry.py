@@ -111,7 +111,7 @@ def battery_drain_rate(spark: SparkSession, root: str) -> DataFrame:
         F.min("event_time").alias("_t0"),
         F.max("event_time").alias("_t1"),
     )
-    slope = F.when(F.col("_t0") != F.col("_t1"), F.col("_cov") / F.col("_var"))
+    slope = F.when(F.col("_t0") != F.col("_t1"), F.try_divide(F.col("_cov"), F.col("_var")))
     return stats.select("id", "readings", slope.alias("slope_v_per_day"))
 
 
@@ -120,7 +120,7 @@ def voltage_outliers(spark: SparkSession, root: str, z_limit: float = 3.0) -> Da
     r = readings_clean(spark, root).where(F.col("battery_voltage").isNotNull())
     stats = r.groupBy("id").agg(F.avg("battery_voltage").alias("mean"), F.stddev_pop("battery_voltage").alias("std"))
     joined = r.join(stats, "id")
-    z = (F.col("battery_voltage") - F.col("mean")) / F.col("std")
+    z = F.try_divide(F.col("battery_voltage") - F.col("mean"), F.col("std"))
     return joined.where((F.col("std") > 0) & (F.abs(F.col("battery_voltage") - F.col("mean")) > z_limit * F.col("std"))).select(
         "partition", "offset", "pos", "id", "battery_voltage", "mean", "std", z.alias("z")
     )
