@@ -18,7 +18,7 @@ from topicflow.functions.timestamps import to_instant
 from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.sequence import ewma, ordered_scan
 from topicflow.plans.common import key_hot_set, messages, topic_source
-from topicflow.plans.status import utc_day, utc_hour
+from topicflow.plans.status import _duck_instant, utc_day, utc_hour
 
 READING_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
 CLEAN_COLUMNS = [
@@ -236,3 +236,73 @@ def readings_daily_folders(spark: SparkSession, root: str) -> DataFrame:
         )
 
     return run_append_job(spark, "readings_daily_folders", topic_source(root, "telemetry_msgs"), to_rows, partition_by=["day"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to test the jobs above.
+
+_DUCK_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+READINGS_CLEAN_SQL = f"""
+WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM telemetry_msgs),
+t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, TRY(decode(value)) AS txt FROM m),
+o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
+p AS (
+  SELECT "partition", "offset", broker_time, json_extract(obj, '$.payload[*]') AS els
+  FROM o WHERE json_type(json_extract(obj, '$.payload')) = 'ARRAY'
+),
+ok AS (SELECT * FROM p WHERE len(list_filter(els, lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))) = 0),
+r AS (SELECT "partition", "offset", broker_time, CAST(i AS INTEGER) AS pos, els[i + 1] AS e FROM ok, unnest(range(len(els))) AS u(i)),
+f AS (
+  SELECT "partition", "offset", pos, broker_time,
+         json_extract_string(e, '$.device_id') AS id,
+         {_duck_instant("json_extract_string(e, '$.timestamp')")} AS event_time,
+         regexp_replace(json_extract_string(e, '$.battery_voltage'), '^\\s+|\\s+$', '', 'g') AS v,
+         json_extract_string(e, '$.model') AS model,
+         json_extract_string(e, '$.manufacturer') AS manufacturer,
+         json_extract_string(e, '$.location') AS location
+  FROM r
+)
+SELECT "partition", "offset", pos, id, event_time, broker_time,
+       CASE WHEN regexp_matches(v, '{_DUCK_DECIMAL}') THEN TRY_CAST(v AS DOUBLE) END AS battery_voltage,
+       model, manufacturer, location
+FROM f WHERE id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+TELEMETRY_HOURLY_VOLTAGE_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL})
+SELECT id, date_trunc('hour', event_time) AS hour, count(*) AS readings, count(battery_voltage) AS voltages,
+       min(battery_voltage) AS min_voltage, max(battery_voltage) AS max_voltage, avg(battery_voltage) AS avg_voltage
+FROM readings GROUP BY 1, 2
+"""
+
+LATE_READING_REPORT_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL}),
+l AS (SELECT id, (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS late FROM readings)
+SELECT id, count(*) AS late_readings, max(late) AS max_lateness_seconds FROM l WHERE late > 3600 GROUP BY 1
+"""
+
+BATTERY_DRAIN_RATE_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL})
+SELECT id, count(*) AS readings,
+       CASE WHEN min(event_time) <> max(event_time)
+            THEN regr_slope(battery_voltage, epoch_us(event_time) / 86400000000.0) END AS slope_v_per_day
+FROM readings WHERE battery_voltage IS NOT NULL GROUP BY 1
+"""
+
+TELEMETRY_ROLLUP_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL})
+SELECT CAST(2 - grouping(manufacturer) - grouping(model) AS INTEGER) AS level, manufacturer, model,
+       count(*) AS readings, avg(battery_voltage) AS avg_voltage
+FROM readings GROUP BY ROLLUP (manufacturer, model)
+"""
+
+BATTERY_REPLACEMENTS_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL}),
+v AS (
+  SELECT id, event_time, battery_voltage,
+         lag(battery_voltage) OVER (PARTITION BY id ORDER BY event_time, "partition", "offset", pos) AS prev
+  FROM readings WHERE battery_voltage IS NOT NULL
+)
+SELECT id, event_time AS replaced_at, prev AS before_voltage, battery_voltage AS after_voltage
+FROM v WHERE prev > 0 AND battery_voltage - prev > 0.1 * prev
+"""
