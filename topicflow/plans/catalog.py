@@ -46,3 +46,4 @@ def location_normalize(spark: SparkSession, root: str) -> DataFrame:
     return devices.select("device_id", loc.alias("location")).where(F.col("location").isNotNull()).groupBy("location").agg(
         F.count("device_id").alias("devices")
     )
+

@@ -19,6 +19,7 @@ from topicflow.operators.joins import asof_latest
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import ordered_scan
 from topicflow.plans.common import key_hot_set, messages, read_table_df, topic_source
+from topicflow.plans.status import _duck_instant as _instant_sql
 from topicflow.plans.telemetry import clean_readings
 
 DEVICE_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
@@ -234,3 +235,42 @@ def telemetry_asof_state(spark: SparkSession, root: str) -> DataFrame:
         .select("id", "committed_at", "lsn", "model", "location")
     )
     return asof_latest(readings, images, "id", "event_time", "committed_at", "lsn", ["model", "location"], hot=key_hot_set(raw))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to test the jobs above.
+
+_AFTER_IMAGES_SQL = f"""
+WITH t AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM change_msgs),
+o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
+a AS (
+  SELECT json_extract(obj, '$.payload.after') AS aft, TRY_CAST(json_extract_string(obj, '$.payload.source.lsn') AS BIGINT) AS lsn
+  FROM o WHERE json_type(json_extract(obj, '$.payload')) = 'OBJECT' AND json_type(json_extract(obj, '$.payload.after')) = 'OBJECT'
+),
+f AS (
+  SELECT json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,
+         {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+         json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
+         json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
+         regexp_replace(json_extract_string(aft, '$.battery_voltage'), '^\\s+|\\s+$', '', 'g') AS v, lsn
+  FROM a
+)
+SELECT id, device_name, "timestamp", manufacturer, model, description, location,
+       CASE WHEN regexp_matches(v, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') THEN TRY_CAST(v AS DOUBLE) END AS battery_voltage,
+       lsn
+FROM f
+"""
+
+CDC_DEVICE_STATE_SQL = f"""
+WITH images AS ({_AFTER_IMAGES_SQL})
+SELECT id, device_name, "timestamp", manufacturer, model, description, location, battery_voltage
+FROM images WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST) = 1
+"""
+
+TOPIC_COMPACTION_SQL = """
+WITH l AS (
+  SELECT "partition", key, "offset", value FROM change_msgs WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) = 1
+)
+SELECT "partition", decode(key) AS key, "offset", decode(value) AS value FROM l WHERE value IS NOT NULL
+"""
