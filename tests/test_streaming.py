@@ -59,3 +59,12 @@ def test_keyed_table_is_idempotent_and_order_free(spark, sf001):
     want = device_state(messages(spark, sf001, "change_msgs")).select("id", "model", "location")
     assert _multiset(a.select("id", "model", "location")) == _multiset(want)
     assert _multiset(b.select("id", "model", "location")) == _multiset(want)
+
+
+def test_capped_join_equals_batch_join(spark, sf001):
+    from topicflow.plans.info import capped_info_intake, info_items, info_status_join_table, joined_stream
+
+    info = messages(spark, sf001, "info_msgs")
+    status = messages(spark, sf001, "status_msgs")
+    assert _multiset(capped_info_intake(spark, sf001)) == _multiset(info_items(info))
+    assert _multiset(info_status_join_table(spark, sf001)) == _multiset(joined_stream(info, status))
