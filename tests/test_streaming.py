@@ -68,3 +68,12 @@ def test_capped_join_equals_batch_join(spark, sf001):
     status = messages(spark, sf001, "status_msgs")
     assert _multiset(capped_info_intake(spark, sf001)) == _multiset(info_items(info))
     assert _multiset(info_status_join_table(spark, sf001)) == _multiset(joined_stream(info, status))
+
+
+def test_join_matches_across_many_micro_batches(spark, sf001):
+    from topicflow.plans.info import info_status_join_table, joined_stream
+
+    info = messages(spark, sf001, "info_msgs")
+    status = messages(spark, sf001, "status_msgs")
+    streamed = info_status_join_table(spark, sf001, info_cap=4, status_cap=4000)
+    assert _multiset(streamed) == _multiset(joined_stream(info, status))
