@@ -49,41 +49,40 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact nearest-rank percentiles per group: the smallest v with at least p% of values <= v.
 
-    No group is ever sorted whole. A mergeable approximate pass brackets each target rank
-    between two values whose ranks are known to lie on either side of it (rank error of the
-    sketch is at most n / accuracy); an exact count of values below the bracket and a sort of
-    only the distinct values inside it then pin the exact value. Returns one row per group with
-    ``n`` and a column ``p<percent>`` per requested percent.
+    No group is ever sorted whole, and the input is read twice. The first pass is a mergeable
+    approximate sketch that brackets each target rank between two values whose ranks lie on
+    either side of it (the sketch's rank error is at most n / accuracy); it also yields ``n`` and
+    the maximum. The second pass folds every value into one aggregation keyed by (group, percent,
+    value if inside the bracket): values below the bracket collapse into a single count, values
+    above it are dropped, so only the distinct values inside a bracket are ever sorted. Returns one
+    row per group with ``n``, ``max`` and a column ``p<percent>`` per requested percent.
     """
     eps = 3.0 / accuracy
     qs: list[float] = []
     for p in percents:
         qs += [max(0.0, p / 100.0 - eps), min(1.0, p / 100.0 + eps)]
-    approx = df.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, qs, accuracy).alias("_q"))
-    bounds = approx.select(
-        group,
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(p).alias("p"), F.col("_q")[2 * i].alias("lo"), F.col("_q")[2 * i + 1].alias("hi"))
-                    for i, p in enumerate(percents)
-                ]
-            )
-        ).alias("b"),
-    ).select(group, "n", "b.p", "b.lo", "b.hi", F.expr("(b.p * n + 99) div 100").alias("r"))
-
-    tagged = df.select(group, value).join(bounds, group)
-    below = tagged.groupBy(group, "p").agg(F.sum(F.when(F.col(value) < F.col("lo"), 1).otherwise(0)).alias("below"))
-    inside = (
-        tagged.where((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-        .groupBy(group, "p", "r", value)
-        .agg(F.count(F.lit(1)).alias("c"))
+    approx = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(value).alias("max"),
+        F.percentile_approx(value, qs, accuracy).alias("_q"),
+    )
+    brackets = F.array(
+        *[
+            F.struct(F.lit(p).alias("p"), F.col("_q")[2 * i].alias("lo"), F.col("_q")[2 * i + 1].alias("hi"))
+            for i, p in enumerate(percents)
+        ]
+    )
+    bounds = approx.select(group, "n", F.explode(brackets).alias("b")).select(
+        group, "n", "b.p", "b.lo", "b.hi", F.expr("(b.p * n + 99) div 100").alias("r")
     )
-    w = Window.partitionBy(group, "p").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(below, [group, "p"]).withColumn("_upto", F.col("below") + F.sum("c").over(w))
-    picked = ranked.where(F.col("_upto") >= F.col("r")).groupBy(group, "p").agg(F.min(value).alias("v"))
+    # One row per (group, percent) bracket: at most groups x percents rows.
+    tagged = df.select(group, value).join(F.broadcast(bounds), group).where(F.col(value) <= F.col("hi"))
+    inside = F.when(F.col(value) >= F.col("lo"), F.col(value))
+    folded = tagged.groupBy(group, "p", "r", inside.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(group, "p").orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = folded.withColumn("_upto", F.sum("c").over(w))
+    picked = ranked.where(F.col("v").isNotNull() & (F.col("_upto") >= F.col("r"))).groupBy(group, "p").agg(F.min("v").alias("v"))
     wide = picked.groupBy(group).pivot("p", list(percents)).agg(F.first("v"))
-    return approx.select(group, "n").join(wide, group, "left").select(
-        group, "n", *[F.col(str(p)).alias(f"p{p}") for p in percents]
+    return approx.select(group, "n", "max").join(wide, group, "left").select(
+        group, "n", "max", *[F.col(str(p)).alias(f"p{p}") for p in percents]
     )
