@@ -15,8 +15,8 @@ from topicflow.functions.text import decode_utf8, strip_ws
 from topicflow.functions.timestamps import to_instant
 from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.latest import latest_by_key
-from topicflow.operators.sequence import ordered_scan
-from topicflow.plans.common import key_hot_set, messages, topic_source
+from topicflow.operators.sequence import hot_keys, ordered_scan
+from topicflow.plans.common import messages, staged, topic_source
 
 EVENT_ORDER = ["event_time", "broker_time", "partition", "offset"]
 STATUS_COLUMNS = ["partition", "offset", "broker_time", "device_id", "status", "event_time"]
@@ -63,8 +63,9 @@ def status_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _events_and_hot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    raw = messages(spark, root, "status_msgs")
-    return clean_status(raw), key_hot_set(raw)
+    """Clean status events staged once as a table, and the devices to split when scanning."""
+    events = staged(spark, clean_status(messages(spark, root, "status_msgs")), "status_events")
+    return events, hot_keys(events, "device_id")
 
 
 def device_latest_status(spark: SparkSession, root: str) -> DataFrame:

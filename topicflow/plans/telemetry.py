@@ -16,8 +16,8 @@ from topicflow.functions.numbers import to_double
 from topicflow.functions.text import decode_utf8
 from topicflow.functions.timestamps import to_instant
 from topicflow.operators.dedup import distinct_messages
-from topicflow.operators.sequence import ewma, ordered_scan
-from topicflow.plans.common import key_hot_set, messages, topic_source
+from topicflow.operators.sequence import ewma, hot_keys, ordered_scan
+from topicflow.plans.common import messages, staged, topic_source
 from topicflow.plans.status import _duck_instant, utc_day, utc_hour
 
 READING_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
@@ -96,8 +96,9 @@ def readings_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _readings_and_hot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    raw = messages(spark, root, "telemetry_msgs")
-    return clean_readings(raw), key_hot_set(raw)
+    """Clean readings staged once as a table, and the devices to split when scanning."""
+    readings = staged(spark, clean_readings(messages(spark, root, "telemetry_msgs")), "readings")
+    return readings, hot_keys(readings, "id")
 
 
 def battery_drain_rate(spark: SparkSession, root: str) -> DataFrame:
