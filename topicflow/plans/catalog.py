@@ -14,11 +14,9 @@ from topicflow.plans.common import messages, topic_source
 
 def catalog_rows(msgs: DataFrame, with_message: bool = False) -> DataFrame:
     """One row of six text fields per message; bad values give a row of nulls."""
-    rec = parse(decode_utf8("value"), CATALOG_SCHEMA)
-    fields = [rec.getField(f).alias(f) for f in CATALOG_FIELDS]
-    if with_message:
-        return msgs.select("partition", "offset", "timestamp", *fields)
-    return msgs.select(*fields)
+    keep = ["partition", "offset", "timestamp"] if with_message else []
+    parsed = msgs.select(*keep, parse(decode_utf8("value"), CATALOG_SCHEMA).alias("_r"))
+    return parsed.select(*keep, *[F.col("_r").getField(f).alias(f) for f in CATALOG_FIELDS])
 
 
 def flat_catalog_load(spark: SparkSession, root: str) -> DataFrame:

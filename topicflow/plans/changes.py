@@ -27,9 +27,12 @@ DEVICE_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "de
 
 def change_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed change events: lsn, commit time, op, snapshot flag, before and after images."""
-    p = parse(decode_utf8("value"), CHANGE_SCHEMA).getField("payload")
+    parsed = msgs.select(
+        *keep, "partition", "offset", "timestamp", parse(decode_utf8("value"), CHANGE_SCHEMA).getField("payload").alias("_p")
+    )
+    p = F.col("_p")
     src = p.getField("source")
-    return msgs.select(
+    return parsed.select(
         *keep,
         "partition",
         "offset",
@@ -170,7 +173,8 @@ def change_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct change (lsn): id, op, commit time, snapshot flag, fields an update changed."""
     raw = messages(spark, root, "change_msgs")
     ev = keyed_events(raw, keep=("value",)).dropDuplicates(["lsn"])
-    v = F.try_parse_json(decode_utf8("value"))
+    ev = ev.withColumn("_v", F.try_parse_json(decode_utf8("value"))).drop("value")
+    v = F.col("_v")
     names = F.array_compact(F.array(*[F.when(_differs(v, f), F.lit(f)) for f in DEVICE_ROW_FIELDS]))
     changed = F.when(F.col("op") == "u", F.array_sort(names))
     return ev.select(

@@ -24,11 +24,13 @@ STATUS_COLUMNS = ["partition", "offset", "broker_time", "device_id", "status", "
 
 def status_rows(msgs: DataFrame) -> DataFrame:
     """One typed row per message: device_id and status as sent, event_time by the time rule."""
-    s = parse(decode_utf8("value"), STATUS_SCHEMA)
-    return msgs.select(
-        F.col("partition"),
-        F.col("offset"),
-        F.col("timestamp").alias("broker_time"),
+    # Parse in a projection of its own: each field read below then shares one parse.
+    parsed = msgs.select("partition", "offset", F.col("timestamp").alias("broker_time"), parse(decode_utf8("value"), STATUS_SCHEMA).alias("_s"))
+    s = F.col("_s")
+    return parsed.select(
+        "partition",
+        "offset",
+        "broker_time",
         s.getField("device_id").alias("device_id"),
         s.getField("status").alias("status"),
         to_instant(s.getField("timestamp")).alias("event_time"),
