@@ -312,3 +312,12 @@ WITH status_events AS ({STATUS_EVENTS_SQL})
 SELECT device_id, arg_max(status, (event_time, broker_time, "partition", "offset")) AS status, max(event_time) AS event_time
 FROM status_events GROUP BY 1
 """
+
+STATUS_FLAT_LOAD_SQL = f"""
+WITH t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, TRY(decode(value)) AS txt FROM status_msgs),
+o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t)
+SELECT "partition", "offset", broker_time, json_extract_string(obj, '$.device_id') AS device_id,
+       json_extract_string(obj, '$.status') AS status,
+       {_duck_instant("json_extract_string(obj, '$.timestamp')")} AS event_time
+FROM o
+"""

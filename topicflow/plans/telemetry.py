@@ -307,3 +307,25 @@ v AS (
 SELECT id, event_time AS replaced_at, prev AS before_voltage, battery_voltage AS after_voltage
 FROM v WHERE prev > 0 AND battery_voltage - prev > 0.1 * prev
 """
+
+VOLTAGE_OUTLIERS_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL}),
+s AS (
+  SELECT *, avg(battery_voltage) OVER (PARTITION BY id) AS mean, stddev_pop(battery_voltage) OVER (PARTITION BY id) AS std
+  FROM readings WHERE battery_voltage IS NOT NULL
+)
+SELECT "partition", "offset", pos, id, battery_voltage, mean, std, (battery_voltage - mean) / std AS z
+FROM s WHERE std > 0 AND abs(battery_voltage - mean) > 3 * std
+"""
+
+TELEMETRY_SLIDING_AVG_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL}),
+w AS (
+  SELECT id, battery_voltage,
+         make_timestamp((epoch_us(event_time) // 600000000 - k) * 600000000) AS window_start
+  FROM readings, unnest([0, 1, 2]) AS u(k)
+  WHERE battery_voltage IS NOT NULL
+)
+SELECT id, window_start, window_start + INTERVAL 30 MINUTE AS window_end, count(*) AS readings, avg(battery_voltage) AS avg_voltage
+FROM w GROUP BY 1, 2
+"""
