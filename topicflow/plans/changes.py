@@ -20,7 +20,7 @@ from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import ordered_scan
 from topicflow.plans.common import key_hot_set, messages, read_table_df, topic_source
 from topicflow.plans.status import _duck_instant as _instant_sql
-from topicflow.plans.telemetry import clean_readings
+from topicflow.plans.telemetry import READINGS_CLEAN_SQL, clean_readings
 
 DEVICE_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
 
@@ -278,3 +278,110 @@ WITH l AS (
 )
 SELECT "partition", decode(key) AS key, "offset", decode(value) AS value FROM l WHERE value IS NOT NULL
 """
+
+_DECIMAL_SQL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _volt_sql(expr: str) -> str:
+    v = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({v}, {_DECIMAL_SQL}) THEN TRY_CAST({v} AS DOUBLE) END"
+
+
+_EVENTS_SQL = f"""
+WITH t AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM change_msgs),
+o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
+e AS (
+  SELECT "partition", "offset", obj,
+         CASE WHEN json_type(json_extract(obj, '$.payload.after')) = 'OBJECT' THEN json_extract(obj, '$.payload.after') END AS aft,
+         CASE WHEN json_type(json_extract(obj, '$.payload.before')) = 'OBJECT' THEN json_extract(obj, '$.payload.before') END AS bef,
+         TRY_CAST(json_extract_string(obj, '$.payload.source.lsn') AS BIGINT) AS lsn,
+         make_timestamp(TRY_CAST(json_extract_string(obj, '$.payload.source.ts_ms') AS BIGINT) * 1000) AS committed_at,
+         json_extract_string(obj, '$.payload.op') AS op,
+         coalesce(json_extract_string(obj, '$.payload.source.snapshot') = 'true', false) AS snapshot
+  FROM o WHERE json_type(json_extract(obj, '$.payload')) = 'OBJECT'
+)
+SELECT *, coalesce(json_extract_string(aft, '$.id'), json_extract_string(bef, '$.id')) AS key_id FROM e
+"""
+
+_IMAGE_COLUMNS_SQL = f"""json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,
+         {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+         json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
+         json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
+         {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage"""
+
+CDC_AFTER_IMAGES_SQL = f"""
+WITH ev AS ({_EVENTS_SQL})
+SELECT {_IMAGE_COLUMNS_SQL}, lsn, op FROM ev WHERE aft IS NOT NULL
+"""
+
+CDC_STATE_WITH_DELETES_SQL = f"""
+WITH ev AS ({_EVENTS_SQL}),
+last AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key_id ORDER BY lsn DESC) = 1)
+SELECT key_id AS id, json_extract_string(aft, '$.device_name') AS device_name,
+       {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+       json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
+       json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
+       {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
+FROM last WHERE aft IS NOT NULL
+"""
+
+DEVICE_HISTORY_SCD2_SQL = f"""
+WITH ev AS ({_EVENTS_SQL}),
+d AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY "partition", "offset") = 1),
+h AS (SELECT *, lead(committed_at) OVER (PARTITION BY key_id ORDER BY lsn) AS valid_to FROM d)
+SELECT key_id AS id, lsn, op, committed_at AS valid_from, valid_to,
+       json_extract_string(aft, '$.device_name') AS device_name, json_extract_string(aft, '$.model') AS model,
+       json_extract_string(aft, '$.location') AS location, {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
+FROM h WHERE aft IS NOT NULL
+"""
+
+CDC_UPSERT_INTO_SNAPSHOT_SQL = f"""
+WITH ev AS ({_EVENTS_SQL}),
+images AS (SELECT {_IMAGE_COLUMNS_SQL}, lsn AS source_lsn FROM ev WHERE aft IS NOT NULL),
+cands AS (
+  SELECT id, device_name, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", manufacturer, model, description, location,
+         battery_voltage, source_lsn FROM sink_snapshot
+  UNION ALL
+  SELECT * FROM images WHERE id IS NOT NULL
+)
+SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_lsn DESC NULLS LAST) = 1
+"""
+
+TELEMETRY_ASOF_STATE_SQL = f"""
+WITH readings AS ({READINGS_CLEAN_SQL}), ev AS ({_EVENTS_SQL}),
+images AS (
+  SELECT json_extract_string(aft, '$.id') AS id, lsn, committed_at, json_extract_string(aft, '$.model') AS model,
+         json_extract_string(aft, '$.location') AS location
+  FROM ev WHERE aft IS NOT NULL AND lsn IS NOT NULL AND committed_at IS NOT NULL
+),
+best AS (
+  SELECT r."partition", r."offset", r.pos, max(i.lsn) AS state_lsn
+  FROM readings r LEFT JOIN images i ON i.id = r.id AND i.committed_at <= r.event_time
+  GROUP BY 1, 2, 3
+),
+pick AS (SELECT DISTINCT ON (id, lsn) id, lsn, model, location FROM images)
+SELECT r."partition", r."offset", r.pos, r.id, r.event_time, b.state_lsn, p.model AS state_model, p.location AS state_location
+FROM readings r JOIN best b USING ("partition", "offset", pos)
+LEFT JOIN pick p ON p.id = r.id AND p.lsn = b.state_lsn
+"""
+
+
+def _field_differs_sql(f: str) -> str:
+    b = f"json_extract(obj, '$.payload.before.{f}')"
+    a = f"json_extract(obj, '$.payload.after.{f}')"
+    bn = f"({b} IS NULL OR json_type({b}) = 'NULL')"
+    an = f"({a} IS NULL OR json_type({a}) = 'NULL')"
+    bnum = f"json_type({b}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER')"
+    anum = f"json_type({a}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'INTEGER')"
+    return f"""CASE WHEN {bn} AND {an} THEN false WHEN {bn} OR {an} THEN true
+        WHEN {bnum} AND {anum} THEN CAST({b} AS DOUBLE) <> CAST({a} AS DOUBLE)
+        WHEN {bnum} OR {anum} THEN true ELSE CAST({b} AS VARCHAR) <> CAST({a} AS VARCHAR) END"""
+
+
+CHANGE_AUDIT_LOG_SQL = f"""
+WITH ev AS ({_EVENTS_SQL}),
+d AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY "partition", "offset") = 1)
+SELECT lsn, key_id AS id, op, committed_at, snapshot,
+       CASE WHEN op = 'u' THEN list_sort(list_filter([{", ".join(f"CASE WHEN {_field_differs_sql(f)} THEN '{f}' END" for f in DEVICE_ROW_FIELDS)}], lambda x: x IS NOT NULL)) END AS changed_fields
+FROM d
+"""
