@@ -49,8 +49,8 @@ def rows_of(records, columns) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def assert_same(spark_df, con, sql: str, float_tol: float = 1e-6) -> None:
-    cols = spark_df.columns
+def assert_same(spark_df, con, sql: str, float_tol: float = 1e-6, columns: list[str] | None = None) -> None:
+    cols = columns or spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], cols)
     res = con.execute(sql)
     names = [d[0] for d in res.description]
