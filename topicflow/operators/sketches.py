@@ -75,8 +75,9 @@ def exact_percentiles(
     bounds = approx.select(group, "n", F.explode(brackets).alias("b")).select(
         group, "n", "b.p", "b.lo", "b.hi", F.expr("(b.p * n + 99) div 100").alias("r")
     )
-    # One row per (group, percent) bracket: at most groups x percents rows.
-    tagged = df.select(group, value).join(F.broadcast(bounds), group).where(F.col(value) <= F.col("hi"))
+    # One row per (group, percent) bracket. It grows with the number of groups, so it is not
+    # forced into a broadcast; adaptive execution broadcasts it when its measured size is small.
+    tagged = df.select(group, value).join(bounds, group).where(F.col(value) <= F.col("hi"))
     inside = F.when(F.col(value) >= F.col("lo"), F.col(value))
     folded = tagged.groupBy(group, "p", "r", inside.alias("v")).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(group, "p").orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -6,6 +6,7 @@
   micro-batch is reduced by key and written to its own ``batch_id=N`` folder with overwrite, so a
   replayed batch replaces itself; reads fold all batches with ``latest_by_key``. Every batch costs
   only its own size; ``compact`` folds them into a new base when reads grow slow.
+* ``BatchAppendTable``: append-only, one ``batch_id=N`` folder per micro-batch (replay-safe).
 * ``TopicSink``: Kafka when brokers are configured, otherwise a folder of key/value messages.
 * ``fan_out``: one ``foreachBatch`` that computes each batch once and writes it to every sink.
 """
@@ -83,6 +84,25 @@ class KeyedTable:
         return table
 
 
+@dataclass
+class BatchAppendTable:
+    """An append-only table written from ``foreachBatch``: each micro-batch goes to its own
+    ``batch_id=N`` folder with overwrite, so a replayed batch replaces itself and no row lands
+    twice across restarts, while every delivered row, copies included, is kept."""
+
+    path: str
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
+
+    def seed(self, df: DataFrame) -> None:
+        df.limit(0).write.mode("overwrite").parquet(posixpath.join(self.path, "batch_id=-1"))
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
+        return spark.read.schema(full).parquet(self.path).drop("batch_id")
+
+
 @dataclass
 class TopicSink:
     """Publish ``key``/``value`` rows to a topic: Kafka if ``bootstrap_servers``, else a folder."""
