@@ -19,7 +19,7 @@ from topicflow.operators.joins import asof_latest
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import ordered_scan
 from topicflow.plans.common import key_hot_set, messages, read_table_df, topic_source
-from topicflow.plans.status import _duck_instant as _instant_sql
+from topicflow.plans.status import instant_sql
 from topicflow.plans.telemetry import READINGS_CLEAN_SQL, clean_readings
 
 DEVICE_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
@@ -252,7 +252,7 @@ a AS (
 ),
 f AS (
   SELECT json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,
-         {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+         {instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
          json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
          json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
          regexp_replace(json_extract_string(aft, '$.battery_voltage'), '^\\s+|\\s+$', '', 'g') AS v, lsn
@@ -282,12 +282,12 @@ SELECT "partition", decode(key) AS key, "offset", decode(value) AS value FROM l
 _DECIMAL_SQL = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 
 
-def _volt_sql(expr: str) -> str:
+def voltage_sql(expr: str) -> str:
     v = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
     return f"CASE WHEN regexp_matches({v}, {_DECIMAL_SQL}) THEN TRY_CAST({v} AS DOUBLE) END"
 
 
-_EVENTS_SQL = f"""
+CHANGE_EVENTS_SQL = f"""
 WITH t AS (SELECT "partition", "offset", TRY(decode(value)) AS txt FROM change_msgs),
 o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
 e AS (
@@ -304,39 +304,39 @@ SELECT *, coalesce(json_extract_string(aft, '$.id'), json_extract_string(bef, '$
 """
 
 _IMAGE_COLUMNS_SQL = f"""json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,
-         {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+         {instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
          json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
          json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
-         {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage"""
+         {voltage_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage"""
 
 CDC_AFTER_IMAGES_SQL = f"""
-WITH ev AS ({_EVENTS_SQL})
+WITH ev AS ({CHANGE_EVENTS_SQL})
 SELECT {_IMAGE_COLUMNS_SQL}, lsn, op FROM ev WHERE aft IS NOT NULL
 """
 
 CDC_STATE_WITH_DELETES_SQL = f"""
-WITH ev AS ({_EVENTS_SQL}),
+WITH ev AS ({CHANGE_EVENTS_SQL}),
 last AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY key_id ORDER BY lsn DESC) = 1)
 SELECT key_id AS id, json_extract_string(aft, '$.device_name') AS device_name,
-       {_instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
+       {instant_sql("json_extract_string(aft, '$.timestamp')")} AS "timestamp",
        json_extract_string(aft, '$.manufacturer') AS manufacturer, json_extract_string(aft, '$.model') AS model,
        json_extract_string(aft, '$.description') AS description, json_extract_string(aft, '$.location') AS location,
-       {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
+       {voltage_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
 FROM last WHERE aft IS NOT NULL
 """
 
 DEVICE_HISTORY_SCD2_SQL = f"""
-WITH ev AS ({_EVENTS_SQL}),
+WITH ev AS ({CHANGE_EVENTS_SQL}),
 d AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY "partition", "offset") = 1),
 h AS (SELECT *, lead(committed_at) OVER (PARTITION BY key_id ORDER BY lsn) AS valid_to FROM d)
 SELECT key_id AS id, lsn, op, committed_at AS valid_from, valid_to,
        json_extract_string(aft, '$.device_name') AS device_name, json_extract_string(aft, '$.model') AS model,
-       json_extract_string(aft, '$.location') AS location, {_volt_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
+       json_extract_string(aft, '$.location') AS location, {voltage_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage
 FROM h WHERE aft IS NOT NULL
 """
 
 CDC_UPSERT_INTO_SNAPSHOT_SQL = f"""
-WITH ev AS ({_EVENTS_SQL}),
+WITH ev AS ({CHANGE_EVENTS_SQL}),
 images AS (SELECT {_IMAGE_COLUMNS_SQL}, lsn AS source_lsn FROM ev WHERE aft IS NOT NULL),
 cands AS (
   SELECT id, device_name, "timestamp" AT TIME ZONE 'UTC' AS "timestamp", manufacturer, model, description, location,
@@ -348,7 +348,7 @@ SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_l
 """
 
 TELEMETRY_ASOF_STATE_SQL = f"""
-WITH readings AS ({READINGS_CLEAN_SQL}), ev AS ({_EVENTS_SQL}),
+WITH readings AS ({READINGS_CLEAN_SQL}), ev AS ({CHANGE_EVENTS_SQL}),
 images AS (
   SELECT json_extract_string(aft, '$.id') AS id, lsn, committed_at, json_extract_string(aft, '$.model') AS model,
          json_extract_string(aft, '$.location') AS location
@@ -379,7 +379,7 @@ def _field_differs_sql(f: str) -> str:
 
 
 CHANGE_AUDIT_LOG_SQL = f"""
-WITH ev AS ({_EVENTS_SQL}),
+WITH ev AS ({CHANGE_EVENTS_SQL}),
 d AS (SELECT * FROM ev WHERE lsn IS NOT NULL AND key_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY "partition", "offset") = 1)
 SELECT lsn, key_id AS id, op, committed_at, snapshot,
        CASE WHEN op = 'u' THEN list_sort(list_filter([{", ".join(f"CASE WHEN {_field_differs_sql(f)} THEN '{f}' END" for f in DEVICE_ROW_FIELDS)}], lambda x: x IS NOT NULL)) END AS changed_fields

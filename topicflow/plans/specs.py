@@ -35,7 +35,10 @@ from pyspark.sql import types as T
 
 from topicflow.functions.numbers import to_double
 from topicflow.functions.timestamps import to_instant
+from topicflow.plans.changes import CHANGE_EVENTS_SQL, voltage_sql
 from topicflow.plans.common import TOPIC_TABLES, read_table_df, topic_source
+from topicflow.plans.status import instant_sql
+from topicflow.plans.telemetry import LIST_TELEMETRY_LOAD_SQL
 from topicflow.sources.topics import MESSAGE_SCHEMA
 
 STEPS = ("select_expr", "from_json", "select_column", "explode_column", "select_columns")
@@ -337,3 +340,23 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the two stored specs.
+
+SPEC_LIST_LOAD_SQL = f"""
+SELECT id, device_name, "timestamp" AS reading_time, model, location, battery_voltage FROM ({LIST_TELEMETRY_LOAD_SQL})
+"""
+
+SPEC_CDC_LOAD_SQL = f"""
+WITH ev AS ({CHANGE_EVENTS_SQL}),
+images AS (
+  SELECT json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,
+         {instant_sql("json_extract_string(aft, '$.timestamp')")} AS changed_at,
+         json_extract_string(aft, '$.model') AS model, json_extract_string(aft, '$.location') AS location,
+         {voltage_sql("json_extract_string(aft, '$.battery_voltage')")} AS battery_voltage, lsn
+  FROM ev WHERE aft IS NOT NULL
+)
+SELECT id, device_name, changed_at, model, location, battery_voltage FROM images WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY changed_at DESC NULLS LAST, lsn DESC NULLS LAST) = 1
+"""

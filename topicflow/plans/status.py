@@ -209,7 +209,7 @@ def approx_distinct_devices_hourly(spark: SparkSession, root: str, rsd: float =
 # above against a plain single-node formulation.
 
 
-def _duck_instant(tok: str) -> str:
+def instant_sql(tok: str) -> str:
     """DuckDB form of the event-time rule, giving a UTC timestamp without zone."""
     d = "[0-9]"
     date = f"{d}{{4}}-{d}{{2}}-{d}{{2}}"
@@ -231,7 +231,7 @@ f AS (
   SELECT "partition", "offset", broker_time,
          json_extract_string(obj, '$.device_id') AS device_id,
          lower(regexp_replace(json_extract_string(obj, '$.status'), '^\\s+|\\s+$', '', 'g')) AS s,
-         {_duck_instant("json_extract_string(obj, '$.timestamp')")} AS event_time
+         {instant_sql("json_extract_string(obj, '$.timestamp')")} AS event_time
   FROM o
 )
 SELECT "partition", "offset", broker_time, device_id,
@@ -318,6 +318,6 @@ WITH t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broke
 o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t)
 SELECT "partition", "offset", broker_time, json_extract_string(obj, '$.device_id') AS device_id,
        json_extract_string(obj, '$.status') AS status,
-       {_duck_instant("json_extract_string(obj, '$.timestamp')")} AS event_time
+       {instant_sql("json_extract_string(obj, '$.timestamp')")} AS event_time
 FROM o
 """

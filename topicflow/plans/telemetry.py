@@ -18,7 +18,7 @@ from topicflow.functions.timestamps import to_instant
 from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.sequence import ewma, hot_keys, ordered_scan
 from topicflow.plans.common import messages, staged, topic_source
-from topicflow.plans.status import _duck_instant, utc_day, utc_hour
+from topicflow.plans.status import instant_sql, utc_day, utc_hour
 
 READING_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "description", "location", "battery_voltage"]
 CLEAN_COLUMNS = [
@@ -243,9 +243,8 @@ def readings_daily_folders(spark: SparkSession, root: str) -> DataFrame:
 
 _DUCK_DECIMAL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-READINGS_CLEAN_SQL = f"""
-WITH m AS (SELECT DISTINCT "partition", "offset", "timestamp", value FROM telemetry_msgs),
-t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, TRY(decode(value)) AS txt FROM m),
+_READING_ROWS_SQL = f"""
+WITH t AS (SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS broker_time, TRY(decode(value)) AS txt FROM {{source}}),
 o AS (SELECT *, CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj FROM t),
 p AS (
   SELECT "partition", "offset", broker_time, json_extract(obj, '$.payload[*]') AS els
@@ -256,17 +255,30 @@ r AS (SELECT "partition", "offset", broker_time, CAST(i AS INTEGER) AS pos, els[
 f AS (
   SELECT "partition", "offset", pos, broker_time,
          json_extract_string(e, '$.device_id') AS id,
-         {_duck_instant("json_extract_string(e, '$.timestamp')")} AS event_time,
+         json_extract_string(e, '$.device_name') AS device_name,
+         {instant_sql("json_extract_string(e, '$.timestamp')")} AS event_time,
          regexp_replace(json_extract_string(e, '$.battery_voltage'), '^\\s+|\\s+$', '', 'g') AS v,
          json_extract_string(e, '$.model') AS model,
          json_extract_string(e, '$.manufacturer') AS manufacturer,
+         json_extract_string(e, '$.description') AS description,
          json_extract_string(e, '$.location') AS location
   FROM r
 )
-SELECT "partition", "offset", pos, id, event_time, broker_time,
+SELECT "partition", "offset", pos, id, device_name, event_time, broker_time,
        CASE WHEN regexp_matches(v, '{_DUCK_DECIMAL}') THEN TRY_CAST(v AS DOUBLE) END AS battery_voltage,
-       model, manufacturer, location
-FROM f WHERE id IS NOT NULL AND event_time IS NOT NULL
+       model, manufacturer, description, location
+FROM f
+"""
+
+READINGS_CLEAN_SQL = f"""
+SELECT "partition", "offset", pos, id, event_time, broker_time, battery_voltage, model, manufacturer, location
+FROM ({_READING_ROWS_SQL.replace("{source}", "(SELECT DISTINCT * FROM telemetry_msgs)")})
+WHERE id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+LIST_TELEMETRY_LOAD_SQL = f"""
+SELECT id, device_name, event_time AS "timestamp", manufacturer, model, description, location, battery_voltage
+FROM ({_READING_ROWS_SQL.replace("{source}", "telemetry_msgs")})
 """
 
 TELEMETRY_HOURLY_VOLTAGE_SQL = f"""
