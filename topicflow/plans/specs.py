@@ -148,6 +148,14 @@ def convert_leaf(col: Column, leaf: Leaf) -> Column:
     return col.try_cast(target)
 
 
+def flatten_fields(df: DataFrame, fields, prefix: str = "", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One column per leaf of the field tree under ``prefix``, depth first, converted to its
+    declared type and named by its alias. A list on the path yields one array per leaf."""
+    base = tuple(prefix.split(".")) if prefix else ()
+    cols = [convert_leaf(F.col(".".join(base + leaf.path)), leaf).alias(leaf.alias) for leaf in leaves(fields)]
+    return df.select(*cols, *[F.col(c) for c in carry])
+
+
 def _need(df: DataFrame, name: str, step: int) -> None:
     if not name or name.split(".")[0] not in df.columns:
         raise SpecError("missing_column", f"step {step} names {name!r}, not among {df.columns}")
@@ -180,12 +188,7 @@ def apply_spec(df: DataFrame, spec: dict, carry: tuple[str, ...] = ()) -> DataFr
                 prefix = str(step.get("value") or "")
                 if prefix:
                     _need(df, prefix, i)
-                base = tuple(prefix.split(".")) if prefix else ()
-                cols = []
-                for leaf in leaves(fields):
-                    path = ".".join(base + leaf.path)
-                    cols.append(convert_leaf(F.col(path), leaf).alias(leaf.alias))
-                df = df.select(*cols, *kept)
+                df = flatten_fields(df, fields, prefix, carry)
             else:
                 raise SpecError("unknown_step", f"step {i}: {op!r}")
             df.schema  # resolve now so that a bad reference fails at this step

@@ -8,11 +8,15 @@
   only its own size; ``compact`` folds them into a new base when reads grow slow.
 * ``BatchAppendTable``: append-only, one ``batch_id=N`` folder per micro-batch (replay-safe).
 * ``TopicSink``: Kafka when brokers are configured, otherwise a folder of key/value messages.
+* ``TableSink``: an OLAP table through its Spark connector when front-end nodes are configured,
+  otherwise the exactly-once file sink.
 * ``fan_out``: one ``foreachBatch`` that computes each batch once and writes it to every sink.
+* ``tap``: print each micro-batch of a stream to the console for inspection.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -122,23 +126,65 @@ class TopicSink:
         else:
             rows.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
 
-    def start(self, stream: DataFrame, checkpoint: str) -> StreamingQuery:
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         rows = stream.select("key", "value")
         if self.bootstrap_servers:
-            return (
-                rows.writeStream.format("kafka")
-                .options(**self.kafka_options())
-                .option("checkpointLocation", checkpoint)
-                .trigger(availableNow=True)
-                .start()
-            )
-        return start_append(rows, self.path, checkpoint)
+            writer = rows.writeStream.format("kafka").options(**self.kafka_options()).option("checkpointLocation", checkpoint)
+            if available_now:
+                writer = writer.trigger(availableNow=True)
+            return writer.start()
+        return start_append(rows, self.path, checkpoint, available_now=available_now)
 
     def read(self, spark: SparkSession) -> DataFrame:
         schema = "key string, value string, batch_id long"
         return spark.read.schema(schema).parquet(self.path).drop("batch_id")
 
 
+@dataclass
+class TableSink:
+    """Append rows to a table: ``database.table`` through the connector named by ``format`` when
+    ``fe_nodes`` is set, else a parquet folder at ``path``. The password is read from the
+    environment variable named by ``password_env``, never from configuration text."""
+
+    table: str
+    path: str | None = None
+    fe_nodes: str | None = None
+    user: str | None = None
+    password_env: str = "TABLE_SINK_PASSWORD"
+    format: str = "doris"
+    extra: dict = field(default_factory=dict)
+
+    def connector_options(self) -> dict[str, str]:
+        opts = {"doris.table.identifier": self.table, "doris.fenodes": self.fe_nodes or "", "user": self.user or ""}
+        secret = os.environ.get(self.password_env)
+        if secret is not None:
+            opts["password"] = secret
+        opts.update(self.extra)
+        return opts
+
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        if self.fe_nodes:
+            writer = stream.writeStream.format(self.format).options(**self.connector_options()).option("checkpointLocation", checkpoint)
+            if available_now:
+                writer = writer.trigger(availableNow=True)
+            return writer.start()
+        return start_append(stream, self.path, checkpoint, available_now=available_now)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        if self.fe_nodes:
+            df.write.format(self.format).options(**self.connector_options()).mode("append").save()
+        else:
+            df.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
+
+
+def tap(stream: DataFrame, name: str | None = None, rows: int = 20) -> StreamingQuery:
+    """Print every micro-batch of a stream (final or intermediate) to the console."""
+    writer = stream.writeStream.outputMode("append").format("console").option("numRows", rows).option("truncate", "false")
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def fan_out(writers: Sequence[Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that computes the batch once and hands it to every writer.
 
