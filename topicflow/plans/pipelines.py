@@ -92,7 +92,9 @@ def load_cdc(
 
 def _joined(spark: SparkSession, info: TopicSource, status: TopicSource) -> DataFrame:
     from topicflow.plans.info import joined_stream
+    from topicflow.streaming.state import disk_backed_state
 
+    disk_backed_state(spark)
     return joined_stream(info.read_stream(spark), status.read_stream(spark))
 
 

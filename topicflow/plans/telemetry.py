@@ -227,6 +227,9 @@ def readings_daily_folders(spark: SparkSession, root: str) -> DataFrame:
     folder's contents, read back with ``day`` taken from the folder layout.
     """
     from topicflow.streaming.jobs import run_append_job
+    from topicflow.streaming.state import disk_backed_state
+
+    disk_backed_state(spark)
 
     def to_rows(m: DataFrame) -> DataFrame:
         r = reading_rows(m.dropDuplicates(["partition", "offset"]))
