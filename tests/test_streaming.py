@@ -77,3 +77,41 @@ def test_join_matches_across_many_micro_batches(spark, sf001):
     status = messages(spark, sf001, "status_msgs")
     streamed = info_status_join_table(spark, sf001, info_cap=4, status_cap=4000)
     assert _multiset(streamed) == _multiset(joined_stream(info, status))
+
+
+def test_fan_out_stops_at_the_first_failing_sink(spark):
+    import pytest
+
+    from topicflow.streaming.sinks import fan_out
+
+    seen = []
+
+    def ok(df, i):
+        seen.append(("ok", df.count()))
+
+    def broken(df, i):
+        raise RuntimeError("sink down")
+
+    def later(df, i):
+        seen.append(("later", i))
+
+    with pytest.raises(RuntimeError, match="sink down"):
+        fan_out([ok, broken, later])(spark.range(3), 0)
+    assert seen == [("ok", 3)]
+
+
+def test_keyed_job_rerun_changes_nothing(spark, sf001):
+    from topicflow.plans.changes import DEVICE_COLUMNS, after_images
+    from topicflow.streaming.jobs import run_upsert_job
+
+    run = run_folder(spark, "keyed-rerun")
+
+    def job():
+        return run_upsert_job(
+            spark, "keyed-rerun", topic_source(sf001, "change_msgs"),
+            lambda m: after_images(m).where(F.col("id").isNotNull()).select(*DEVICE_COLUMNS, "lsn"),
+            keys=["id"], order_by=["lsn"], run=run,
+        )
+
+    first = _multiset(job())
+    assert _multiset(job()) == first

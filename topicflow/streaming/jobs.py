@@ -77,7 +77,8 @@ def run_upsert_job(
     raw = capped(spark, source, run).read_stream(spark)
     schema = transform(raw).schema
     table = KeyedTable(posixpath.join(run, "table"), keys, order_by, deleted_col, newest)
-    table.seed(seed if seed is not None else spark.createDataFrame([], schema))
+    if not _exists(spark, table.path):
+        table.seed(seed if seed is not None else spark.createDataFrame([], schema))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(transform(batch), batch_id)
@@ -86,6 +87,13 @@ def run_upsert_job(
     return table.read(spark, schema)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through the session's file system client."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def run_batches(
     spark: SparkSession,
     job: str,
