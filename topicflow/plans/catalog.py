@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topicflow.functions.messages import CATALOG_FIELDS, CATALOG_SCHEMA, parse
 from topicflow.functions.text import decode_utf8, normalize_location
-from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.latest import latest_by_key
 from topicflow.plans.common import messages, topic_source
 
@@ -28,7 +27,7 @@ def flat_catalog_load(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_devices(msgs: DataFrame) -> DataFrame:
     """Newest record per device id by message time, then partition, then offset."""
-    recs = catalog_rows(distinct_messages(msgs), with_message=True).where(F.col("device_id").isNotNull())
+    recs = catalog_rows(msgs, with_message=True).where(F.col("device_id").isNotNull()).dropDuplicates(["partition", "offset"])
     latest = latest_by_key(recs, ["device_id"], ["timestamp", "partition", "offset"])
     return latest.select(*CATALOG_FIELDS, F.col("timestamp").alias("updated_at"))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from topicflow.functions.messages import STATUS_SCHEMA, STATUSES, parse
 from topicflow.functions.text import decode_utf8, strip_ws
 from topicflow.functions.timestamps import to_instant
-from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import hot_keys, ordered_scan
 from topicflow.plans.common import messages, staged, topic_source
@@ -45,11 +44,14 @@ def normalize_status(col: Column | str) -> Column:
 
 
 def clean_status(msgs: DataFrame) -> DataFrame:
-    """Distinct messages with a device and an event time, status normalised."""
-    rows = status_rows(distinct_messages(msgs))
-    return rows.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull()).withColumn(
-        "status", normalize_status("status")
-    )
+    """Distinct messages with a device and an event time, status normalised.
+
+    Copies of a message are byte-identical, so messages are parsed, filtered and narrowed first
+    and de-duplicated on (partition, offset) afterwards: the shuffle carries typed columns, not
+    raw JSON.
+    """
+    rows = status_rows(msgs).where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+    return rows.withColumn("status", normalize_status("status")).dropDuplicates(["partition", "offset"])
 
 
 def status_flat_load(spark: SparkSession, root: str) -> DataFrame:

@@ -15,7 +15,6 @@ from topicflow.functions.messages import TELEMETRY_SCHEMA, parse
 from topicflow.functions.numbers import to_double
 from topicflow.functions.text import decode_utf8
 from topicflow.functions.timestamps import to_instant
-from topicflow.operators.dedup import distinct_messages
 from topicflow.operators.sequence import ewma, hot_keys, ordered_scan
 from topicflow.plans.common import messages, staged, topic_source
 from topicflow.plans.status import instant_sql, utc_day, utc_hour
@@ -68,8 +67,12 @@ def load_readings(msgs: DataFrame) -> DataFrame:
 
 
 def clean_readings(msgs: DataFrame) -> DataFrame:
-    """Distinct readings (by partition, offset, pos) with a device id and a time."""
-    rows = reading_rows(distinct_messages(msgs))
+    """Distinct readings (by partition, offset, pos) with a device id and a time.
+
+    Readings are parsed, filtered and narrowed before copies are removed, so the de-duplicating
+    shuffle carries the typed reading columns rather than whole list envelopes.
+    """
+    rows = reading_rows(msgs)
     return rows.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
         "partition",
         "offset",
@@ -81,7 +84,7 @@ def clean_readings(msgs: DataFrame) -> DataFrame:
         "model",
         "manufacturer",
         "location",
-    )
+    ).dropDuplicates(["partition", "offset", "pos"])
 
 
 def list_telemetry_load(spark: SparkSession, root: str) -> DataFrame:
