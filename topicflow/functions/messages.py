@@ -85,6 +85,17 @@ def parse(text: Column | str, schema: T.DataType) -> Column:
     return F.when(F.is_valid_utf8(c), F.from_json(c, schema))
 
 
+def with_parsed(df, text: Column, schema: T.DataType, name: str, keep: list[str]):
+    """``keep`` columns of ``df`` plus ``name``, the parse of ``text``, computed once per row.
+
+    The parse is produced by a one-element generator: the optimizer neither copies it into each
+    expression that reads a field nor pushes later filters (including those it infers from join
+    keys) beneath it, either of which would run the JSON parser again for every copy.
+    """
+    row = F.struct(*[F.col(c) for c in keep], parse(text, schema).alias(name))
+    return df.select(F.inline(F.array(row)))
+
+
 def is_json_object(text: Column | str) -> Column:
     """True when the text is valid UTF-8 holding exactly one JSON object; false otherwise."""
     c = F.col(text) if isinstance(text, str) else text

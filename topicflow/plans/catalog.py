@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.messages import CATALOG_FIELDS, CATALOG_SCHEMA, parse
+from topicflow.functions.messages import CATALOG_FIELDS, CATALOG_SCHEMA, with_parsed
 from topicflow.functions.text import decode_utf8, normalize_location
 from topicflow.operators.latest import latest_by_key
 from topicflow.plans.common import messages, topic_source
@@ -14,7 +14,7 @@ from topicflow.plans.common import messages, topic_source
 def catalog_rows(msgs: DataFrame, with_message: bool = False) -> DataFrame:
     """One row of six text fields per message; bad values give a row of nulls."""
     keep = ["partition", "offset", "timestamp"] if with_message else []
-    parsed = msgs.select(*keep, parse(decode_utf8("value"), CATALOG_SCHEMA).alias("_r"))
+    parsed = with_parsed(msgs, decode_utf8("value"), CATALOG_SCHEMA, "_r", keep)
     return parsed.select(*keep, *[F.col("_r").getField(f).alias(f) for f in CATALOG_FIELDS])
 
 
@@ -27,7 +27,7 @@ def flat_catalog_load(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_devices(msgs: DataFrame) -> DataFrame:
     """Newest record per device id by message time, then partition, then offset."""
-    recs = catalog_rows(msgs, with_message=True).where(F.col("device_id").isNotNull()).dropDuplicates(["partition", "offset"])
+    recs = catalog_rows(msgs, with_message=True).dropDuplicates(["partition", "offset"]).where(F.col("device_id").isNotNull())
     latest = latest_by_key(recs, ["device_id"], ["timestamp", "partition", "offset"])
     return latest.select(*CATALOG_FIELDS, F.col("timestamp").alias("updated_at"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.messages import CHANGE_SCHEMA, DEVICE_ROW_FIELDS, parse
+from topicflow.functions.messages import CHANGE_SCHEMA, DEVICE_ROW_FIELDS, with_parsed
 from topicflow.functions.numbers import to_double
 from topicflow.functions.text import decode_utf8, normalize_location
 from topicflow.functions.timestamps import to_instant
@@ -27,10 +27,8 @@ DEVICE_COLUMNS = ["id", "device_name", "timestamp", "manufacturer", "model", "de
 
 def change_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parsed change events: lsn, commit time, op, snapshot flag, before and after images."""
-    parsed = msgs.select(
-        *keep, "partition", "offset", "timestamp", parse(decode_utf8("value"), CHANGE_SCHEMA).getField("payload").alias("_p")
-    )
-    p = F.col("_p")
+    parsed = with_parsed(msgs, decode_utf8("value"), CHANGE_SCHEMA, "_e", [*keep, "partition", "offset", "timestamp"])
+    p = F.col("_e").getField("payload")
     src = p.getField("source")
     return parsed.select(
         *keep,

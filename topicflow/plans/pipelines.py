@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from topicflow.functions.messages import parse, text_struct
+from topicflow.functions.messages import text_struct, with_parsed
 from topicflow.functions.numbers import to_double
 from topicflow.functions.text import decode_utf8
 from topicflow.functions.timestamps import to_instant
@@ -37,14 +37,15 @@ def _typed(col, kind: str):
 
 def flat_rows(msgs: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One typed row per flat JSON message; bad values give a row of nulls."""
-    parsed = msgs.select(parse(decode_utf8("value"), text_struct([f for f, _, _ in fields])).alias("_r"))
+    parsed = with_parsed(msgs, decode_utf8("value"), text_struct([f for f, _, _ in fields]), "_r", [])
     return parsed.select(*[_typed(F.col("_r").getField(f), kind).alias(out) for f, out, kind in fields])
 
 
 def list_rows(msgs: DataFrame, fields: Sequence[Field], list_field: str = "payload") -> DataFrame:
     """One typed row per element of the message's list field."""
     envelope = T.StructType([T.StructField(list_field, T.ArrayType(text_struct([f for f, _, _ in fields])), True)])
-    items = msgs.select(F.explode(parse(decode_utf8("value"), envelope).getField(list_field)).alias("_r"))
+    lists = with_parsed(msgs, decode_utf8("value"), envelope, "_l", [])
+    items = lists.select(F.explode(F.col("_l").getField(list_field)).alias("_r"))
     return items.select(*[_typed(F.col("_r").getField(f), kind).alias(out) for f, out, kind in fields])
 
 

@@ -174,7 +174,9 @@ def apply_spec(df: DataFrame, spec: dict, carry: tuple[str, ...] = ()) -> DataFr
             elif op == "from_json":
                 src = str(step.get("from_value"))
                 _need(df, src, i)
-                df = df.select(F.from_json(F.col(src), schema_of(fields)).alias(str(step.get("to_value"))), *kept)
+                # A one-row generator keeps the parse from being copied into later filters.
+                row = F.struct(F.from_json(F.col(src), schema_of(fields)).alias(str(step.get("to_value"))), *kept)
+                df = df.select(F.inline(F.array(row)))
             elif op == "select_column":
                 path = str(step.get("value"))
                 _need(df, path, i)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicflow.functions.messages import STATUS_SCHEMA, STATUSES, parse
+from topicflow.functions.messages import STATUS_SCHEMA, STATUSES, with_parsed
 from topicflow.functions.text import decode_utf8, strip_ws
 from topicflow.functions.timestamps import to_instant
 from topicflow.operators.latest import latest_by_key
@@ -23,8 +23,9 @@ STATUS_COLUMNS = ["partition", "offset", "broker_time", "device_id", "status", "
 
 def status_rows(msgs: DataFrame) -> DataFrame:
     """One typed row per message: device_id and status as sent, event_time by the time rule."""
-    # Parse in a projection of its own: each field read below then shares one parse.
-    parsed = msgs.select("partition", "offset", F.col("timestamp").alias("broker_time"), parse(decode_utf8("value"), STATUS_SCHEMA).alias("_s"))
+    parsed = with_parsed(
+        msgs.withColumnRenamed("timestamp", "broker_time"), decode_utf8("value"), STATUS_SCHEMA, "_s", ["partition", "offset", "broker_time"]
+    )
     s = F.col("_s")
     return parsed.select(
         "partition",
@@ -46,12 +47,14 @@ def normalize_status(col: Column | str) -> Column:
 def clean_status(msgs: DataFrame) -> DataFrame:
     """Distinct messages with a device and an event time, status normalised.
 
-    Copies of a message are byte-identical, so messages are parsed, filtered and narrowed first
-    and de-duplicated on (partition, offset) afterwards: the shuffle carries typed columns, not
-    raw JSON.
+    Copies of a message are byte-identical, so messages are parsed and narrowed first and
+    de-duplicated on (partition, offset) afterwards: the shuffle carries typed columns, not raw
+    JSON. The null filter comes after the de-duplication on purpose: placed directly on the
+    parsed columns, the optimizer would push it under the parse and re-run the parser for it.
     """
-    rows = status_rows(msgs).where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
-    return rows.withColumn("status", normalize_status("status")).dropDuplicates(["partition", "offset"])
+    rows = status_rows(msgs).dropDuplicates(["partition", "offset"])
+    rows = rows.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+    return rows.withColumn("status", normalize_status("status"))
 
 
 def status_flat_load(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from topicflow.functions.messages import TELEMETRY_SCHEMA, parse
+from topicflow.functions.messages import TELEMETRY_SCHEMA, with_parsed
 from topicflow.functions.numbers import to_double
 from topicflow.functions.text import decode_utf8
 from topicflow.functions.timestamps import to_instant
@@ -41,9 +41,10 @@ def reading_rows(msgs: DataFrame) -> DataFrame:
     Null, malformed or empty values, a missing or non-list payload, and lists holding any
     non-object element give no rows.
     """
-    env = parse(decode_utf8("value"), TELEMETRY_SCHEMA)
-    lists = msgs.select("partition", "offset", F.col("timestamp").alias("broker_time"), env.getField("payload").alias("payload"))
-    items = lists.select("partition", "offset", "broker_time", F.posexplode("payload").alias("pos", "r"))
+    lists = with_parsed(
+        msgs.withColumnRenamed("timestamp", "broker_time"), decode_utf8("value"), TELEMETRY_SCHEMA, "_t", ["partition", "offset", "broker_time"]
+    )
+    items = lists.select("partition", "offset", "broker_time", F.posexplode(F.col("_t").getField("payload")).alias("pos", "r"))
     r = F.col("r")
     return items.select(
         "partition",
@@ -69,11 +70,11 @@ def load_readings(msgs: DataFrame) -> DataFrame:
 def clean_readings(msgs: DataFrame) -> DataFrame:
     """Distinct readings (by partition, offset, pos) with a device id and a time.
 
-    Readings are parsed, filtered and narrowed before copies are removed, so the de-duplicating
-    shuffle carries the typed reading columns rather than whole list envelopes.
+    Readings are parsed and narrowed before copies are removed, so the de-duplicating shuffle
+    carries the typed reading columns rather than whole list envelopes; the null filter follows
+    the de-duplication so that it is not pushed under the time conversion and run twice.
     """
-    rows = reading_rows(msgs)
-    return rows.where(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
+    rows = reading_rows(msgs).select(
         "partition",
         "offset",
         "pos",
@@ -84,7 +85,9 @@ def clean_readings(msgs: DataFrame) -> DataFrame:
         "model",
         "manufacturer",
         "location",
-    ).dropDuplicates(["partition", "offset", "pos"])
+    )
+    rows = rows.dropDuplicates(["partition", "offset", "pos"])
+    return rows.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
 
 
 def list_telemetry_load(spark: SparkSession, root: str) -> DataFrame:
