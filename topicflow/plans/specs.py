@@ -322,15 +322,18 @@ def spec_cdc_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_expr(spark: SparkSession, root: str, name: str = "telemetry_readings") -> DataFrame:
-    """The ``select_expr`` steps of stored spec ``name`` applied to its source topic.
+    """The ``select_expr`` steps of stored spec ``name`` applied to its source topic as a stream.
 
     Spec authors get all of Spark's scalar functions through SQL expressions; the message
-    position rides along so that results can be traced back.
+    position rides along so that results can be traced back. The stream is appended to a table
+    under a checkpoint, and the table is returned.
     """
+    from topicflow.streaming.jobs import run_append_job
+
     spec = validate(spark, dict(stored_specs(spark, root))[name])
     exprs = [str(s.get("value")) for s in spec["process"]["steps"] if s.get("operation") == "select_expr"]
-    msgs = topic_source(root, _source_table(spec)).read(spark)
-    return msgs.select("partition", "offset", *[F.expr(e) for e in exprs])
+    source = topic_source(root, _source_table(spec))
+    return run_append_job(spark, f"select_expr-{name}", source, lambda m: m.select("partition", "offset", *[F.expr(e) for e in exprs]))
 
 
 def main(argv: list[str] | None = None) -> None:
