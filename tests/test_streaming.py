@@ -115,3 +115,13 @@ def test_keyed_job_rerun_changes_nothing(spark, sf001):
 
     first = _multiset(job())
     assert _multiset(job()) == first
+
+
+def test_compacting_a_keyed_table_keeps_its_contents(spark, sf001):
+    images = after_images(messages(spark, sf001, "change_msgs")).where(F.col("id").isNotNull()).select("id", "model", "lsn")
+    base = run_folder(spark, "compact-test")
+    table = KeyedTable(posixpath.join(base, "t"), ["id"], ["lsn"])
+    for i in range(3):
+        table.write_batch(images.where(F.col("lsn") % 3 == i), i)
+    compacted = table.compact(spark, images.schema, posixpath.join(base, "c"))
+    assert _multiset(compacted.read(spark, images.schema)) == _multiset(table.read(spark, images.schema))

@@ -39,6 +39,14 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
     return df.select(*columns) if columns else df
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Redistribute a static frame round-robin over the session's default parallelism when it
+    has fewer partitions than that (a small input read as a few large splits); leave it as it is
+    otherwise. Only the partition count is inspected, no data."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 @dataclass
 class TopicSource:
     """Where and how to read one topic.
@@ -46,8 +54,9 @@ class TopicSource:
     ``path`` selects a dump (a parquet file or a folder of them); otherwise ``bootstrap_servers``
     and ``topic`` select a Kafka topic. ``starting`` is ``"earliest"``, ``"latest"`` or a
     per-partition offset map; a checkpoint, once written, always wins over it.
-    ``max_per_trigger`` caps the messages a micro-batch takes (for dumps: files, see
-    ``streaming.replay.stage_topic``). ``fail_on_data_loss=False`` keeps a stream going when
+    ``max_per_trigger`` caps the messages a micro-batch takes (for dumps, see
+    ``streaming.jobs.capped``); ``min_partitions`` asks Kafka to split offset ranges over at
+    least that many tasks. ``fail_on_data_loss=False`` keeps a stream going when
     wanted offsets have expired.
     """
 
@@ -57,6 +66,7 @@ class TopicSource:
     starting: str | dict = "earliest"
     starting_timestamp_ms: int | None = None
     max_per_trigger: int | None = None
+    min_partitions: int | None = None
     fail_on_data_loss: bool = True
     extra: dict = field(default_factory=dict)
 
@@ -77,13 +87,23 @@ class TopicSource:
             opts["startingOffsets"] = self.starting
         if self.max_per_trigger is not None:
             opts["maxOffsetsPerTrigger"] = str(self.max_per_trigger)
+        if self.min_partitions is not None:
+            # Kafka splits large offset ranges into more tasks itself, without a shuffle.
+            opts["minPartitions"] = str(self.min_partitions)
         opts.update(self.extra)
         return opts
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Bounded read of everything currently in the topic."""
+    def read(self, spark: SparkSession, spread: bool = True) -> DataFrame:
+        """Bounded read of everything currently in the topic.
+
+        A dump stored in few files with large row groups scans as a handful of splits, which would
+        leave most cores idle while messages are parsed. With ``spread`` such a scan is
+        redistributed round-robin over the session's default parallelism; a scan that already
+        has that many splits (any large dump) is left as it is.
+        """
         if self.path is not None:
-            return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+            df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+            return spread_partitions(df) if spread else df
         opts = self.kafka_options()
         opts.pop("maxOffsetsPerTrigger", None)
         return spark.read.format("kafka").options(**opts).load()

@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicflow.sources.topics import TopicSource
+from topicflow.sources.topics import TopicSource, spread_partitions
 from topicflow.streaming.paths import checkpoint_path, run_folder
 from topicflow.streaming.sinks import KeyedTable, await_all, start_append, start_foreach_batch
 
@@ -81,7 +81,7 @@ def run_upsert_job(
         table.seed(seed if seed is not None else spark.createDataFrame([], schema))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(transform(batch), batch_id)
+        table.write_batch(transform(spread_partitions(batch)), batch_id)
 
     await_all([start_foreach_batch(raw, write, checkpoint_path(run, "table"))])
     return table.read(spark, schema)
@@ -103,4 +103,4 @@ def run_batches(
 ) -> None:
     """Run a ``foreachBatch`` function over the whole source, checkpointed under ``run``."""
     raw = capped(spark, source, run).read_stream(spark)
-    await_all([start_foreach_batch(raw, fn, checkpoint_path(run, job))])
+    await_all([start_foreach_batch(raw, lambda batch, i: fn(spread_partitions(batch), i), checkpoint_path(run, job))])

@@ -62,9 +62,14 @@ class KeyedTable:
     def reduce(self, df: DataFrame) -> DataFrame:
         return latest_by_key(df, self.keys, self.order_by, drop_null_keys=False, newest=self.newest)
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Upsert one micro-batch; re-running the same batch id replaces its own output."""
-        self.reduce(df).write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
+    def write_batch(self, df: DataFrame, batch_id: int, unique: bool = False) -> None:
+        """Upsert one micro-batch; re-running the same batch id replaces its own output.
+
+        ``unique=True`` states that the batch already holds one row per key, which skips the
+        per-batch reduction (reads still fold all batches).
+        """
+        rows = df if unique else self.reduce(df)
+        rows.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
 
     def seed(self, df: DataFrame) -> None:
         """Start the table from existing rows (an existing keyed table's contents)."""
