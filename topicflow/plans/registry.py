@@ -47,3 +47,28 @@ def device_attribute_observations(spark: SparkSession, root: str) -> DataFrame:
         F.lit("change").alias("source"), *cols, F.col("broker_time").alias("observed_at")
     )
     return catalog.unionByName(info).unionByName(change).where(F.col("id").isNotNull())
+
+
+def _registry_sql() -> str:
+    from topicflow.plans.changes import CDC_DEVICE_STATE_SQL
+    from topicflow.plans.info import INFO_ITEMS_SQL
+    from topicflow.plans.status import STATUS_EVENTS_SQL
+
+    catalog = """SELECT json_extract_string(obj, '$.device_id') AS id FROM (
+      SELECT CASE WHEN json_valid(txt) AND json_type(txt) = 'OBJECT' THEN txt END AS obj
+      FROM (SELECT TRY(decode(value)) AS txt FROM catalog_msgs))"""
+    return f"""
+WITH s AS (
+  SELECT DISTINCT id, 'in_catalog' AS src FROM ({catalog}) WHERE id IS NOT NULL
+  UNION ALL SELECT DISTINCT id, 'in_state' FROM ({CDC_DEVICE_STATE_SQL})
+  UNION ALL SELECT DISTINCT id, 'in_info' FROM ({INFO_ITEMS_SQL}) WHERE id IS NOT NULL
+  UNION ALL SELECT DISTINCT device_id, 'in_status' FROM ({STATUS_EVENTS_SQL})
+)
+SELECT id, bool_or(src = 'in_catalog') AS in_catalog, bool_or(src = 'in_state') AS in_state,
+       bool_or(src = 'in_info') AS in_info, bool_or(src = 'in_status') AS in_status
+FROM s GROUP BY id
+"""
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used to test the job above.
+REGISTRY_RECONCILIATION_SQL = _registry_sql()

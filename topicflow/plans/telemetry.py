@@ -350,3 +350,7 @@ w AS (
 SELECT id, window_start, window_start + INTERVAL 30 MINUTE AS window_end, count(*) AS readings, avg(battery_voltage) AS avg_voltage
 FROM w GROUP BY 1, 2
 """
+
+READINGS_DAILY_FOLDERS_SQL = f"""
+SELECT *, CAST(event_time AS DATE) AS day FROM ({READINGS_CLEAN_SQL})
+"""
