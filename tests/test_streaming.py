@@ -125,3 +125,10 @@ def test_compacting_a_keyed_table_keeps_its_contents(spark, sf001):
         table.write_batch(images.where(F.col("lsn") % 3 == i), i)
     compacted = table.compact(spark, images.schema, posixpath.join(base, "c"))
     assert _multiset(compacted.read(spark, images.schema)) == _multiset(table.read(spark, images.schema))
+
+
+def test_hourly_counts_are_exact_across_micro_batches(spark, sf001):
+    from topicflow.plans.status import hourly_counts_batch, status_events, status_hourly_counts
+
+    streamed = status_hourly_counts(spark, sf001, max_per_trigger=2500)
+    assert _multiset(streamed) == _multiset(hourly_counts_batch(status_events(spark, sf001)).select(*streamed.columns))

@@ -194,9 +194,55 @@ def utc_day(col: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
 
 
-def status_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Events and distinct reporting devices per UTC hour of event time and status."""
-    events = status_events(spark, root)
+def status_hourly_counts(spark: SparkSession, root: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Events and distinct reporting devices per UTC hour of event time and status, kept up to
+    date as events arrive.
+
+    Streaming aggregations cannot count distinct values, so the table is kept as increments:
+    message copies are removed by exact stateful de-duplication, and each micro-batch appends one
+    row per (hour, status, device) with its event count to its own replay-safe batch folder.
+    Reading folds the increments, so late events land in their own hour whenever they arrive.
+    ``max_per_trigger`` optionally bounds the messages per micro-batch.
+    """
+    import posixpath
+
+    from topicflow.streaming.paths import run_folder
+    from topicflow.streaming.sinks import BatchAppendTable
+    from topicflow.streaming.state import disk_backed_state
+
+    disk_backed_state(spark)
+    run = run_folder(spark, "status_hourly_counts")
+    increments = BatchAppendTable(posixpath.join(run, "increments"))
+    schema = "hour timestamp, status string, device_id string, events long"
+    increments.seed(spark.createDataFrame([], schema))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        events = batch.where(F.col("device_id").isNotNull() & F.col("event_time").isNotNull())
+        events = events.withColumn("status", normalize_status("status"))
+        per_device = events.groupBy(utc_hour("event_time").alias("hour"), "status", "device_id").agg(F.count(F.lit(1)).alias("events"))
+        increments.write_batch(per_device, batch_id)
+
+    def distinct_rows(m: DataFrame) -> DataFrame:
+        return status_rows(m).dropDuplicates(["partition", "offset"])
+
+    from topicflow.streaming.jobs import capped
+    from topicflow.streaming.paths import checkpoint_path
+    from topicflow.streaming.sinks import await_all, start_foreach_batch
+
+    source = capped(spark, topic_source(root, "status_msgs", max_per_trigger=max_per_trigger), run)
+    stream = distinct_rows(source.read_stream(spark))
+    await_all([start_foreach_batch(stream, add, checkpoint_path(run, "increments"))])
+    return hourly_counts(increments.read(spark, spark.createDataFrame([], schema).schema))
+
+
+def hourly_counts(increments: DataFrame) -> DataFrame:
+    """Fold (hour, status, device, events) increments into events and distinct devices."""
+    per_device = increments.groupBy("hour", "status", "device_id").agg(F.sum("events").alias("events"))
+    return per_device.groupBy("hour", "status").agg(F.sum("events").cast("long").alias("events"), F.count(F.lit(1)).alias("devices"))
+
+
+def hourly_counts_batch(events: DataFrame) -> DataFrame:
+    """Batch form: events and distinct devices per UTC hour and status."""
     return events.groupBy(utc_hour("event_time").alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("device_id").alias("devices")
     )
