@@ -18,7 +18,8 @@ from topicflow.functions.timestamps import to_instant
 from topicflow.operators.joins import asof_latest
 from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import ordered_scan
-from topicflow.plans.common import key_hot_set, messages, read_table_df, topic_source
+from topicflow.plans.common import key_hot_set, messages, topic_source
+from topicflow.sources.topics import table_path
 from topicflow.plans.status import instant_sql
 from topicflow.plans.telemetry import READINGS_CLEAN_SQL, clean_readings
 
@@ -127,10 +128,14 @@ def cdc_state_with_deletes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdc_upsert_into_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Merge change events into the existing keyed device table; the largest lsn wins per id."""
+    """Merge change events into the existing keyed device table; the largest lsn wins per id.
+
+    The existing table's files stay where they are as the bottom layer; each micro-batch of
+    after-images is layered over them, and reads fold the layers by lsn, so re-running a batch or
+    the whole stream leaves the table unchanged.
+    """
     from topicflow.streaming.jobs import run_upsert_job
 
-    snapshot = read_table_df(spark, root, "sink_snapshot").select(*DEVICE_COLUMNS, "source_lsn")
     return run_upsert_job(
         spark,
         "cdc_upsert_into_snapshot",
@@ -138,7 +143,7 @@ def cdc_upsert_into_snapshot(spark: SparkSession, root: str) -> DataFrame:
         lambda m: after_images(m).where(F.col("id").isNotNull()).select(*DEVICE_COLUMNS, F.col("lsn").alias("source_lsn")),
         keys=["id"],
         order_by=["source_lsn"],
-        seed=snapshot,
+        base=table_path(root, "sink_snapshot"),
     )
 
 

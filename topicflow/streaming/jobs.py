@@ -67,16 +67,18 @@ def run_upsert_job(
     newest: bool = True,
     seed: DataFrame | None = None,
     run: str | None = None,
+    base: str | None = None,
 ) -> DataFrame:
     """Stream ``transform`` of each micro-batch into a keyed table; return its current contents.
 
-    ``transform`` runs on each micro-batch as a static DataFrame. ``seed`` gives the existing
-    rows of the table the job merges into.
+    ``transform`` runs on each micro-batch as a static DataFrame. ``base`` names an existing
+    keyed parquet table that the job merges into in place; ``seed`` instead starts a new table
+    from given rows.
     """
     run = run or run_folder(spark, job)
     raw = capped(spark, source, run).read_stream(spark)
     schema = transform(raw).schema
-    table = KeyedTable(posixpath.join(run, "table"), keys, order_by, deleted_col, newest)
+    table = KeyedTable(posixpath.join(run, "table"), keys, order_by, deleted_col, newest, base)
     if not _exists(spark, table.path):
         table.seed(seed if seed is not None else spark.createDataFrame([], schema))
 

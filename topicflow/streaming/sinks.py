@@ -51,13 +51,18 @@ def start_append(
 
 @dataclass
 class KeyedTable:
-    """A unique-key table kept by upserts, with deletes as tombstones."""
+    """A unique-key table kept by upserts, with deletes as tombstones.
+
+    ``base`` names an existing parquet table that forms the bottom layer: upserts are layered
+    over its files, which are read in place and never rewritten.
+    """
 
     path: str
     keys: Sequence[str]
     order_by: Sequence[str]
     deleted_col: str | None = None
     newest: bool = True
+    base: str | None = None
 
     def reduce(self, df: DataFrame) -> DataFrame:
         return latest_by_key(df, self.keys, self.order_by, drop_null_keys=False, newest=self.newest)
@@ -79,6 +84,8 @@ class KeyedTable:
         """Current contents: the newest image per key over all batches, tombstones removed."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
         rows = spark.read.schema(full).parquet(self.path).drop("batch_id")
+        if self.base is not None:
+            rows = rows.unionByName(spark.read.parquet(self.base).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         current = self.reduce(rows)
         if self.deleted_col:
             current = current.where(~F.col(self.deleted_col)).drop(self.deleted_col)
