@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -45,8 +46,8 @@ def test_encode_then_decode_returns_the_rows(spark, data):
     encoded = encode_messages(df, "id")
     decoded = encoded.select("key", F.from_json("value", ROW, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}).alias("r"))
     assert decoded.where(F.col("key") != F.col("r.id")).count() == 0
-    back = sorted(tuple(r) for r in decoded.select("r.*").collect())
-    assert back == sorted(tuple(r) for r in df.collect())
+    back = Counter(tuple(r) for r in decoded.select("r.*").collect())
+    assert back == Counter(tuple(r) for r in df.collect())
 
 
 events = st.lists(
@@ -67,8 +68,8 @@ def test_upsert_is_independent_of_batching(spark, data, cuts):
     bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         table.write_batch(spark.createDataFrame(rows[lo:hi], schema), len(bounds) - i)
-    got = sorted(tuple(r) for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
-    want = sorted(tuple(r) for r in latest_by_key(spark.createDataFrame(rows, schema), ["k"], ["p"]).collect())
+    got = Counter(tuple(r) for r in table.read(spark, spark.createDataFrame([], schema).schema).collect())
+    want = Counter(tuple(r) for r in latest_by_key(spark.createDataFrame(rows, schema), ["k"], ["p"]).collect())
     assert got == want
 
 
