@@ -248,6 +248,19 @@ def hourly_counts_batch(events: DataFrame) -> DataFrame:
     )
 
 
+def late_status_report(spark: SparkSession, root: str, limit_seconds: float = 3600.0) -> DataFrame:
+    """Per device, status events that reached the topic more than ``limit_seconds`` after their
+    event time: how many, and the largest delay in seconds."""
+    events = status_events(spark, root)
+    late = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
+    return (
+        events.withColumn("_late", late)
+        .where(F.col("_late") > limit_seconds)
+        .groupBy("device_id")
+        .agg(F.count(F.lit(1)).alias("late_events"), F.max("_late").alias("max_lateness_seconds"))
+    )
+
+
 def approx_distinct_devices_hourly(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct devices per UTC hour (HyperLogLog++, relative error ``rsd``)."""
     events = status_events(spark, root)
@@ -372,3 +385,9 @@ SELECT "partition", "offset", broker_time, json_extract_string(obj, '$.device_id
        {instant_sql("json_extract_string(obj, '$.timestamp')")} AS event_time
 FROM o
 """
+
+LATE_STATUS_REPORT_SQL = f"""
+WITH status_events AS ({STATUS_EVENTS_SQL}),
+l AS (SELECT device_id, (epoch_us(broker_time) - epoch_us(event_time)) / 1e6 AS late FROM status_events)
+SELECT device_id, count(*) AS late_events, max(late) AS max_lateness_seconds FROM l WHERE late > 3600 GROUP BY 1
+"""
