@@ -69,3 +69,23 @@ def test_ewma_matches_sequential_definition(spark, sf001, cut_all):
     assert len(got) == len(expected)
     for row in got.itertuples():
         assert row.ewma == pytest.approx(expected[(row.partition, row.offset, row.pos)], rel=1e-9, abs=1e-9)
+
+
+def test_a_third_of_all_rows_on_one_key_is_cut_at_default_settings(spark):
+    from topicflow.operators.sequence import _segmented
+
+    # Made-up rows: one key holds a third of them, spread over about two days of event time.
+    n = 300_000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 1000).cast("string")).alias("k"),
+        F.timestamp_seconds(F.lit(1_772_000_000) + (F.col("id") * 7919) % 172_800).alias("t"),
+        F.col("id").alias("seq"),
+    )
+    segments = _segmented(df, "k", "t", None, 1e-5, 60).groupBy("k").agg(F.countDistinct("_seg").alias("n"))
+    by_key = {r.k: r.n for r in segments.collect()}
+    assert by_key["hot"] > 1000 and max(v for k, v in by_key.items() if k != "hot") == 1
+    got = ordered_scan(df, "k", ["t", "seq"], prev=["seq"], running={"rank": F.lit(1)})
+    w = Window.partitionBy("k").orderBy("t", "seq")
+    want = df.select("seq", F.lag("seq").over(w).alias("prev_seq"), F.row_number().over(w).alias("rank"))
+    assert got.select("seq", "prev_seq", "rank").exceptAll(want).count() == 0
+    assert got.count() == n
