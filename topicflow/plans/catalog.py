@@ -33,6 +33,7 @@ def latest_devices(msgs: DataFrame) -> DataFrame:
 
 
 def catalog_latest_device(spark: SparkSession, root: str) -> DataFrame:
+    """Device dimension: the newest catalog record of each device, which wins whole."""
     return latest_devices(messages(spark, root, "catalog_msgs"))
 
 

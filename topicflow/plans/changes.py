@@ -207,6 +207,8 @@ def history(msgs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
 
 
 def device_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Full version history of every device from change events, each version valid from its
+    commit until the device's next change (a delete included)."""
     return history(messages(spark, root, "change_msgs"))
 
 

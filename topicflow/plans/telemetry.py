@@ -98,6 +98,8 @@ def list_telemetry_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readings_clean(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned reading stream: one row per distinct reading with a device and a time, keeping
+    its position and message time; most telemetry reports start from these rows."""
     return clean_readings(messages(spark, root, "telemetry_msgs"))
 
 
