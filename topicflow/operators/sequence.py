@@ -98,7 +98,14 @@ def ordered_scan(
     running_max = dict(running_max or {})
     order = list(order)
     time_col = order[0]
-    seg = _segmented(df, key, time_col, hot, hot_share, bucket_seconds)
+    rows = df.where(F.col(key).isNotNull())
+    if hot is None:
+        hot = hot_keys(rows, key, hot_share)
+    if not hot.take(1):
+        # No key is large enough to need cutting (each holds under the hot threshold), so plain
+        # windows over whole keys are bounded and the segment carry can be skipped.
+        return _whole_key_scan(rows, key, order, prev, next, running, running_max)
+    seg = _segmented(rows, key, time_col, hot, hot_share, bucket_seconds)
     out_cols = list(df.columns)
 
     w = Window.partitionBy(key, _SEG).orderBy(*order)
@@ -153,6 +160,17 @@ def ordered_scan(
     return joined.select(*[F.col(c) for c in out_cols], *result)
 
 
+def _whole_key_scan(df, key, order, prev, next, running, running_max) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = [F.col(c) for c in df.columns]
+    cols += [F.lag(c).over(w).alias(f"prev_{c}") for c in prev]
+    cols += [F.lead(c).over(w).alias(f"next_{c}") for c in next]
+    cols += [F.sum(e).over(upto).alias(n) for n, e in running.items()]
+    cols += [F.max(e).over(upto).alias(n) for n, e in running_max.items()]
+    return df.select(*cols)
+
+
 def ewma(
     df: DataFrame,
     key: str,
