@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from topicflow.sources.topics import read_table
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 class TextSlice(NamedTuple):
