@@ -15,7 +15,6 @@ Two similar sets meet at the first of these levels where one of them fills enoug
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,39 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.llm.components import connected
+from topicflow.llm.hashing import FACTOR, mix, powers, running
 from topicflow.llm.tables import TextSlice, documents, read_documents, text_slices
 from topicflow.plans.common import staged
 
 SHINGLE_WORDS = 5
 # Shingles of at least this share of a sample of documents are common. The sample steers how
 # selective signatures are, not which pairs are found.
-SAMPLE_DOCUMENTS, COMMON_SHARE = 5_000, 0.002
+SAMPLE_DOCUMENTS, COMMON_SHARE = 5_000, 0.0006
 # Signatures compared in one group, on average.
 GROUP_SIGNATURES = 4_000_000
-_FACTOR = 0x9E3779B97F4A7C15
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values evenly."""
-    x = x.astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash's factor and of its inverse, modulo 2**64."""
-    factors = np.full((2, size), [[_FACTOR], [pow(_FACTOR, -1, 1 << 64)]], np.uint64)
-    factors[:, 0] = 1
-    return tuple(np.multiply.accumulate(factors, axis=1))
-
-
-def _running(x: np.ndarray) -> np.ndarray:
-    """Sums of the first 0, 1, 2 ... values, modulo 2**64."""
-    sums = np.zeros(len(x) + 1, np.uint64)
-    np.cumsum(x, out=sums[1:])
-    return sums
 
 
 def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +48,8 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     first[part.starts] = True
     begins = np.flatnonzero(~blank & (np.concatenate([[True], blank[:-1]]) | first[:-1]))
     ends = np.flatnonzero(~blank & (np.concatenate([blank[1:], [True]]) | first[1:])) + 1
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = _running((lower + np.uint64(1)) * up[: len(data)])
+    up, down = powers(len(data))
+    total = running((lower + np.uint64(1)) * up[: len(data)])
     words = mix((total[ends] - total[begins]) * down[begins])
     doc = np.searchsorted(part.starts, begins, "right") - 1
     counts = np.bincount(doc, minlength=len(part.ids))
@@ -81,7 +57,7 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))  # words up to the text's end
     for ahead in range(SHINGLE_WORDS):
         inside = left > ahead
-        shingles[inside] = mix(shingles[inside] * np.uint64(_FACTOR) + words[np.flatnonzero(inside) + ahead])
+        shingles[inside] = mix(shingles[inside] * np.uint64(FACTOR) + words[np.flatnonzero(inside) + ahead])
     whole = (left >= SHINGLE_WORDS) | ((counts[doc] < SHINGLE_WORDS) & (left == counts[doc]))
     doc, shingles = doc[whole], shingles[whole]
     order = np.lexsort((shingles, doc))
@@ -95,7 +71,7 @@ def _deal(doc: np.ndarray, shingles: np.ndarray, parts: np.ndarray, salt: np.nda
     """Deal shingles over ``parts[doc]`` parts: document and signature of each part with content,
     and how many such parts each document has."""
     first = np.concatenate([[0], np.cumsum(parts)])
-    mixed = mix(shingles + np.uint64(_FACTOR))
+    mixed = mix(shingles + np.uint64(FACTOR))
     at = first[doc] + (mixed % parts[doc].astype(np.uint64)).astype(np.int64)
     # Sums of 32-bit halves stay exact in doubles.
     low = np.bincount(at, (shingles & np.uint64(0xFFFFFFFF)) + np.uint64(1), first[-1]).astype(np.uint64)
@@ -168,7 +144,7 @@ def _meetings(docs: DataFrame, total_shingles: int) -> DataFrame:
         signature, ids = signature[order], read("ids", np.int64)[order]
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
         sizes = np.diff(np.append(starts, len(ids)))
-        members = np.add.reduceat(mix(ids.view(np.uint64) + np.uint64(_FACTOR)), starts)
+        members = np.add.reduceat(mix(ids.view(np.uint64) + np.uint64(FACTOR)), starts)
         shared = np.flatnonzero(sizes > 1)
         shared = shared[np.unique(members[shared], return_index=True)[1]]
         rows = np.repeat(starts[shared] - np.cumsum(sizes[shared]) + sizes[shared], sizes[shared]) + np.arange(sizes[shared].sum())
@@ -211,7 +187,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             starts = np.concatenate([[0], np.cumsum(sizes)])
             digests = []
             for salt in (1, 2):
-                sums = _running(mix(shingles + np.uint64(salt)))
+                sums = running(mix(shingles + np.uint64(salt)))
                 digests.append((sums[starts[1:]] - sums[starts[:-1]]).view(np.int64))
             yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "n_shingles": sizes, "one": digests[0], "two": digests[1]})
 
