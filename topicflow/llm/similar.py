@@ -27,9 +27,10 @@ from topicflow.llm.tables import TextSlice, documents, read_documents, text_slic
 from topicflow.plans.common import staged
 
 SHINGLE_WORDS = 5
-# Shingles of at least this share of a sample of documents are common. The sample steers how
-# selective signatures are, not which pairs are found.
-SAMPLE_DOCUMENTS, COMMON_SHARE = 5_000, 0.0006
+# Shingles of at least ``COMMON`` documents of a sample of about this size are common. The sample
+# steers how selective signatures are, not which pairs are found.
+SAMPLE_DOCUMENTS, COMMON = 20_000, 3
+SKETCH_BINS = 256
 # Signatures compared in one group, on average.
 GROUP_SIGNATURES = 4_000_000
 
@@ -107,22 +108,21 @@ def signatures(doc: np.ndarray, shingles: np.ndarray, count: int, common: np.nda
     return np.concatenate([d for d, _ in found]), np.concatenate([s for _, s in found])
 
 
-def _common_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles that many of a bounded sample of documents hold."""
-    drawn = docs.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
+def _common_shingles(docs: DataFrame, total: int) -> np.ndarray:
+    """Shingles that several of a sample of the ``total`` documents hold."""
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, total))) < SAMPLE_DOCUMENTS)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             yield pa.RecordBatch.from_pydict({"shingle": shingle_sets(part)[1].view(np.int64)})
 
     counts = drawn.mapInArrow(spread, "shingle long").groupBy("shingle").count()
-    least = int(SAMPLE_DOCUMENTS * COMMON_SHARE)
-    return counts.where(F.col("count") >= least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
+    return counts.where(F.col("count") >= COMMON).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
 
 
-def _meetings(docs: DataFrame, total_shingles: int) -> DataFrame:
+def _meetings(docs: DataFrame, total: int, total_shingles: int) -> DataFrame:
     """Groups of documents that share a signature (``meeting``, ``doc_id``), equal groups once."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, total))
     groups = max(1, total_shingles // GROUP_SIGNATURES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +155,21 @@ def _meetings(docs: DataFrame, total_shingles: int) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle ``sets`` have a similarity of 3/4 or more."""
+    """The ``pairs`` (``a``, ``b``) whose shingle ``sets`` have a similarity of 3/4 or more.
+
+    Sketches, the numbers of shingles by hash, rule out most others first: two sets differ in at
+    least as many shingles as their sketches do.
+    """
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (
+                np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, SKETCH_BINS).astype(np.int16)
+                for x in ("left", "right")
+            )
+            differ = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            sizes = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(7 * differ <= sizes))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,8 +181,14 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= 75 * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    side = lambda key, name: sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(name))
-    return pairs.join(side("a", "left"), "a").join(side("b", "right"), "b").mapInArrow(compare, "a long, b long")
+    def beside(pairs: DataFrame, column: str, *more: str) -> DataFrame:
+        for key, name in (("a", "left"), ("b", "right")):
+            named = [F.col(c).alias(f"{name}_{c}") for c in more]
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(key), F.col(column).alias(name), *named), key)
+        return pairs
+
+    close = beside(pairs, "sketch", "size").mapInArrow(near, "a long, b long")
+    return beside(close, "shingles").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,9 +218,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = measured.join(classes.where("copies > 1"), equal).select("doc_id", "first")
     copies = staged(spark, copies.groupBy("doc_id").agg(F.min("first").alias("first")), "shingle_classes")
 
-    total = measured.agg(F.sum("n_shingles")).first()[0] or 0
+    total, total_shingles = measured.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
     sizes = measured.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
-    meetings = _meetings(docs, total).join(copies, "doc_id", "left")
+    meetings = _meetings(docs, total, total_shingles).join(copies, "doc_id", "left")
     meetings = meetings.select("meeting", F.coalesce("first", "doc_id").alias("doc_id")).distinct()
     meetings = staged(spark, meetings.join(sizes, "doc_id"), "shingle_meetings")
 
@@ -216,10 +236,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         for part in text_slices(batches):
             doc, shingles = shingle_sets(part)
             cuts = np.searchsorted(doc, np.arange(len(part.ids) + 1))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
+            bins = doc * SKETCH_BINS + (shingles % np.uint64(SKETCH_BINS)).astype(np.int64)
+            sketches = np.minimum(np.bincount(bins, minlength=len(part.ids) * SKETCH_BINS), 255).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": part.ids,
+                    "size": np.diff(cuts),
+                    "sketch": [row.tobytes() for row in sketches.reshape(-1, SKETCH_BINS)],
+                    "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
+                }
+            )
 
     members = meetings.join(heads.select("meeting"), "meeting", "left_semi").select("doc_id").distinct()
-    sets = docs.join(members, "doc_id", "left_semi").mapInArrow(pack, "doc_id long, shingles binary")
+    sets = docs.join(members, "doc_id", "left_semi").mapInArrow(pack, "doc_id long, size long, sketch binary, shingles binary")
     sets = staged(spark, sets.dropDuplicates(["doc_id"]), "shingle_sets")
     links = staged(spark, _linked(pairs, sets), "shingle_links")
 
