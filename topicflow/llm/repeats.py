@@ -25,7 +25,7 @@ LENGTH, ANCHOR = 100, 32
 # Bytes before an anchor that a string with this anchor can reach.
 BEFORE = LENGTH - ANCHOR
 # Text whose anchors, and bytes of surroundings, that one group gets on average.
-GROUP_TEXT, GROUP_BYTES = 64 << 20, 16 << 20
+GROUP_TEXT, GROUP_BYTES = 32 << 20, 3 << 20
 END = 255  # never a byte of UTF-8
 
 
