@@ -191,6 +191,22 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return beside(close, "shingles").mapInArrow(compare, "a long, b long")
 
 
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All ``docs`` that are ``members`` and few others, so that a join need not shuffle every text.
+
+    Members are marked in 2**25 bits by hash of the id, at most 1024 rows of 4 KB whatever their number.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 25))
+    marks = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    placed = docs.withColumn("bucket", F.bitmap_bucket_number(place))
+    return placed.join(F.broadcast(marks), "bucket").where(marked).select(docs.columns)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -248,8 +264,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             )
 
     members = meetings.join(heads.select("meeting"), "meeting", "left_semi").select("doc_id").distinct()
-    sets = docs.join(members, "doc_id", "left_semi").mapInArrow(pack, "doc_id long, size long, sketch binary, shingles binary")
-    sets = staged(spark, sets.dropDuplicates(["doc_id"]), "shingle_sets")
+    chosen = _likely(docs, members).join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = chosen.mapInArrow(pack, "doc_id long, size long, sketch binary, shingles binary")
+    sets = staged(spark, sets, "shingle_sets")
     links = staged(spark, _linked(pairs, sets), "shingle_links")
 
     # Then compare the members of a meeting that are still apart.
