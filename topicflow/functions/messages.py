@@ -77,12 +77,17 @@ CHANGE_SCHEMA = T.StructType(
 
 
 def parse(text: Column | str, schema: T.DataType) -> Column:
-    """Permissive ``from_json`` of a text column against ``schema``.
+    """``from_json`` of a text column against ``schema``; anything but one JSON value is null.
 
-    Text that is not valid UTF-8 is malformed and parses to null.
+    The text is parsed as the only element of a list: a parser for single values would stop after
+    the first and accept whatever follows. Text that is not valid UTF-8 is malformed as well.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(F.is_valid_utf8(c), F.from_json(c, schema))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), c, F.lit("]")), T.ArrayType(schema), strict)
+    # The lambda's variable holds the parsed list, so it is parsed once.
+    only = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0))))
+    return F.when(F.is_valid_utf8(c), F.get(only, F.lit(0)))
 
 
 def with_parsed(df, text: Column, schema: T.DataType, name: str, keep: list[str]):
@@ -98,11 +103,4 @@ def with_parsed(df, text: Column, schema: T.DataType, name: str, keep: list[str]
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is valid UTF-8 holding exactly one JSON object; false otherwise."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(
-        F.is_valid_utf8(c)
-        & F.json_object_keys(c).isNotNull()
-        & c.rlike(r"^\s*\{")
-        & c.rlike(r"\}\s*$"),
-        F.lit(False),
-    )
+    return F.coalesce(parse(text, T.MapType(T.StringType(), T.StringType())).isNotNull(), F.lit(False))

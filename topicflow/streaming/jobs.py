@@ -13,7 +13,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicflow.sources.topics import TopicSource, spread_partitions
+from topicflow.sources.topics import TopicSource
 from topicflow.streaming.paths import checkpoint_path, run_folder
 from topicflow.streaming.sinks import KeyedTable, await_all, start_append, start_foreach_batch
 
@@ -24,22 +24,38 @@ def capped(spark: SparkSession, source: TopicSource, run: str) -> TopicSource:
     """A source whose micro-batches take at most ``source.max_per_trigger`` messages.
 
     Kafka enforces the cap itself (``maxOffsetsPerTrigger``). A dump is replayed first into files
-    of at most that many messages, in partition and offset order, and read one file per trigger.
+    of at most that many messages, in the order in which they reached the topic over all of its
+    partitions, and read one file per trigger. Otherwise the first partition would push a watermark
+    to the end of the period, and the messages of all others would count as late.
     """
     if source.max_per_trigger is None or source.path is None:
         return source
     staged = posixpath.join(run, "_replay")
     (
         source.read(spark)
-        .repartitionByRange("partition", "offset")
-        .sortWithinPartitions("partition", "offset")
+        .repartitionByRange("timestamp", "partition", "offset")
+        .sortWithinPartitions("timestamp", "partition", "offset")
         .write.option("maxRecordsPerFile", source.max_per_trigger)
         .mode("errorifexists")
         .parquet(staged)
     )
+    _date_in_name_order(spark, staged)
     return replace(source, path=staged, max_per_trigger=1)
 
 
+def _date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of ``folder`` modification times that rise with their names.
+
+    A file stream reads the oldest file first, and files written in parallel end in any order.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = sorted((f for f in store.listStatus(path) if f.isFile()), key=lambda f: f.getPath().getName())
+    latest = max((f.getModificationTime() for f in files), default=0)
+    for place, file in enumerate(files, 1 - len(files)):
+        store.setTimes(file.getPath(), latest + 10 * place, -1)
+
+
 def run_append_job(
     spark: SparkSession,
     job: str,
@@ -83,7 +99,7 @@ def run_upsert_job(
         table.seed(seed if seed is not None else spark.createDataFrame([], schema))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(transform(spread_partitions(batch)), batch_id)
+        table.write_batch(transform(batch), batch_id)
 
     await_all([start_foreach_batch(raw, write, checkpoint_path(run, "table"))])
     return table.read(spark, schema)
@@ -105,4 +121,4 @@ def run_batches(
 ) -> None:
     """Run a ``foreachBatch`` function over the whole source, checkpointed under ``run``."""
     raw = capped(spark, source, run).read_stream(spark)
-    await_all([start_foreach_batch(raw, lambda batch, i: fn(spread_partitions(batch), i), checkpoint_path(run, job))])
+    await_all([start_foreach_batch(raw, lambda batch, i: fn(batch, i), checkpoint_path(run, job))])

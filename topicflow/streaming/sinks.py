@@ -82,19 +82,22 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Current contents: the newest image per key over all batches, tombstones removed."""
+        current = self.reduce(self._layers(spark, schema))
+        if self.deleted_col:
+            current = current.where(~F.col(self.deleted_col)).drop(self.deleted_col)
+        return current
+
+    def _layers(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """All rows of the batches and of the base, if there is one."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
         rows = spark.read.schema(full).parquet(self.path).drop("batch_id")
         if self.base is not None:
             rows = rows.unionByName(spark.read.parquet(self.base).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
-        current = self.reduce(rows)
-        if self.deleted_col:
-            current = current.where(~F.col(self.deleted_col)).drop(self.deleted_col)
-        return current
+        return rows
 
     def compact(self, spark: SparkSession, schema: T.StructType, into: str) -> "KeyedTable":
-        """Fold all batches into one base at ``into`` and return the table there."""
-        full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])
-        folded = self.reduce(spark.read.schema(full).parquet(self.path).drop("batch_id"))
+        """Fold all batches and the base into one table at ``into`` and return it."""
+        folded = self.reduce(self._layers(spark, schema))
         table = KeyedTable(into, self.keys, self.order_by, self.deleted_col, self.newest)
         table.seed(folded)
         return table
@@ -229,12 +232,11 @@ def start_foreach_batch(
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for queries; on the first failure stop the others and raise it."""
+    running = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
-            err = q.exception()
-            if err is not None:
-                raise err
+        while running:
+            # A failed query raises here, whichever of them it is.
+            running = [q for q in running if not q.awaitTermination(1)]
     except BaseException:
         for q in queries:
             if q.isActive:
