@@ -4,7 +4,10 @@ If the sets of two documents are similar enough, they differ in few shingles. Si
 within a band all shingles are dealt over so many parts that the differing ones cannot touch every
 part, and the content of each part (the enumerated subsets are single parts) is one signature. So
 two similar sets share a signature, and only sets that do are compared. A similarity of 3/4 lets
-sets of ``a`` and ``b`` shingles differ in at most ``(a + b) / 7``.
+sets of ``a`` and ``b`` shingles differ in at most ``(a + b) / 7``, so in at most a third of either.
+
+If up to ``n`` parts differ, it is enough that each set gives its first ``n + 1`` signatures in an
+order that all sets share. Parts with most shingles come first, as few other sets have them too.
 
 A signature says little if it covers only shingles that many documents have. Such shingles are left
 out of the parts first; that never adds a difference. A set that then fills no more parts than may
@@ -14,7 +17,7 @@ Two similar sets meet at the first of these levels where one of them fills enoug
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -68,9 +71,18 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return doc[new], shingles[new]
 
 
+def _first(owner: np.ndarray, signature: np.ndarray, weight: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``most[owner] + 1`` signatures of each owner, heaviest first."""
+    order = np.lexsort((signature, -weight, owner))
+    owner, signature = owner[order], signature[order]
+    rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    kept = rank <= most[owner]
+    return owner[kept], signature[kept]
+
+
 def _deal(doc: np.ndarray, shingles: np.ndarray, parts: np.ndarray, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal shingles over ``parts[doc]`` parts: document and signature of each part with content,
-    and how many such parts each document has."""
+    """Deal shingles over ``parts[doc]`` parts: document, signature and number of shingles of each
+    part with content."""
     first = np.concatenate([[0], np.cumsum(parts)])
     mixed = mix(shingles + np.uint64(FACTOR))
     at = first[doc] + (mixed % parts[doc].astype(np.uint64)).astype(np.int64)
@@ -81,7 +93,7 @@ def _deal(doc: np.ndarray, shingles: np.ndarray, parts: np.ndarray, salt: np.nda
     owner = np.searchsorted(first, full, "right") - 1
     place = (full - first[owner]).astype(np.uint64) + (salt[owner].astype(np.uint64) << np.uint64(32))
     signature = mix(mix(low[full] + mix(high[full])) + mix(place))
-    return owner, signature, np.bincount(owner, minlength=len(parts))
+    return owner, signature, np.bincount(at, minlength=first[-1])[full]
 
 
 def signatures(doc: np.ndarray, shingles: np.ndarray, count: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +111,13 @@ def signatures(doc: np.ndarray, shingles: np.ndarray, count: int, common: np.nda
         most = sizes // 3
         for number, kept in enumerate((rare, np.ones(len(doc), bool))):
             kept = kept & own[doc]
-            owner, signature, filled = _deal(doc[kept], shingles[kept], parts, level * 4 + number)
-            found.append((owner, signature))
-            own = own & (filled <= most)
+            owner, signature, weight = _deal(doc[kept], shingles[kept], parts, level * 4 + number)
+            found.append(_first(owner, signature, weight, most))
+            own = own & (np.bincount(owner, minlength=count) <= most)
             parts = np.where(own, parts, 0)
         single = own[doc]
-        found.append((doc[single], mix(shingles[single] + np.uint64(1) + level[doc[single]].astype(np.uint64))))
+        signature = mix(shingles[single] + np.uint64(1) + level[doc[single]].astype(np.uint64))
+        found.append(_first(doc[single], signature, np.ones(len(signature), int), most))
     return np.concatenate([d for d, _ in found]), np.concatenate([s for _, s in found])
 
 
@@ -154,11 +167,58 @@ def _meetings(docs: DataFrame, total: int, total_shingles: int) -> DataFrame:
     return signed.groupBy("group").applyInArrow(meet, "meeting long, doc_id long").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose shingle ``sets`` have a similarity of 3/4 or more.
+def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All ``docs`` that are ``members`` and few others, found without shuffling any text.
+
+    Members are marked in 2**25 bits by hash of the id, at most 1024 rows of 4 KB whatever their number.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 25))
+    marks = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+    placed = docs.withColumn("bucket", F.bitmap_bucket_number(place))
+    return placed.join(F.broadcast(marks), "bucket").where(marked).select(docs.columns)
+
+
+def _sets(docs: DataFrame, pairs: DataFrame, column: str, pack: Callable[..., list[bytes]]) -> DataFrame:
+    """``doc_id``, ``size`` and packed ``column`` of the documents in ``pairs``, and of few others.
 
-    Sketches, the numbers of shingles by hash, rule out most others first: two sets differ in at
-    least as many shingles as their sketches do.
+    Of several texts with one id, the one with most shingles counts.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            doc, shingles = shingle_sets(part)
+            sizes = np.bincount(doc, minlength=len(part.ids))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "size": sizes, column: pack(doc, shingles, sizes)})
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = _likely(docs, members).mapInArrow(spread, f"doc_id long, size long, {column} binary")
+    return sets.groupBy("doc_id").agg(F.max(F.struct("size", column)).alias("set")).select("doc_id", "set.*")
+
+
+def _sketch(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Each set's numbers of shingles by hash, up to 255."""
+    bins = doc * SKETCH_BINS + (shingles % np.uint64(SKETCH_BINS)).astype(np.int64)
+    counts = np.minimum(np.bincount(bins, minlength=len(sizes) * SKETCH_BINS), 255).astype(np.uint8)
+    return [row.tobytes() for row in counts.reshape(-1, SKETCH_BINS)]
+
+
+def _short(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """Each set's shingles in 40 bits: two sets of a million then agree by chance in about one."""
+    short = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    ends = np.cumsum(sizes)
+    return [short[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
+
+
+def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``docs`` whose shingle sets have a similarity of 3/4 or more.
+
+    Sketches rule out most others first: two sets differ in at least as many shingles as their
+    sketches do.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,36 +235,21 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             kept = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                both = np.sort(np.concatenate([left, right]))
+                short = np.frombuffer(left.as_py() + right.as_py(), np.uint8).reshape(-1, 5)
+                both = np.sort(np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel())
                 shared = np.count_nonzero(both[1:] == both[:-1])
                 kept.append(100 * shared >= 75 * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def beside(pairs: DataFrame, column: str, *more: str) -> DataFrame:
+    def beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
         for key, name in (("a", "left"), ("b", "right")):
-            named = [F.col(c).alias(f"{name}_{c}") for c in more]
-            pairs = pairs.join(sets.select(F.col("doc_id").alias(key), F.col(column).alias(name), *named), key)
+            side = sets.select(F.col("doc_id").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
+            pairs = pairs.join(side, key)
         return pairs
 
-    close = beside(pairs, "sketch", "size").mapInArrow(near, "a long, b long")
-    return beside(close, "shingles").mapInArrow(compare, "a long, b long")
-
-
-def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """All ``docs`` that are ``members`` and few others, so that a join need not shuffle every text.
-
-    Members are marked in 2**25 bits by hash of the id, at most 1024 rows of 4 KB whatever their number.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 25))
-    marks = members.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    bit = F.bitmap_bit_position(place)
-    byte = F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
-    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
-    placed = docs.withColumn("bucket", F.bitmap_bucket_number(place))
-    return placed.join(F.broadcast(marks), "bucket").where(marked).select(docs.columns)
+    sketched = beside(pairs, _sets(docs, pairs, "sketch", _sketch), "sketch")
+    close = staged(docs.sparkSession, sketched.mapInArrow(near, "a long, b long"), "shingle_close")
+    return beside(close, _sets(docs, close, "shingles", _short), "shingles").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -248,26 +293,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = pairs.where(fits(F.col("size"), F.col("head.size"))).select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))
     pairs = staged(spark, pairs.distinct(), "shingle_pairs")
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            doc, shingles = shingle_sets(part)
-            cuts = np.searchsorted(doc, np.arange(len(part.ids) + 1))
-            bins = doc * SKETCH_BINS + (shingles % np.uint64(SKETCH_BINS)).astype(np.int64)
-            sketches = np.minimum(np.bincount(bins, minlength=len(part.ids) * SKETCH_BINS), 255).astype(np.uint8)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": part.ids,
-                    "size": np.diff(cuts),
-                    "sketch": [row.tobytes() for row in sketches.reshape(-1, SKETCH_BINS)],
-                    "shingles": [shingles[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
-                }
-            )
-
-    members = meetings.join(heads.select("meeting"), "meeting", "left_semi").select("doc_id").distinct()
-    chosen = _likely(docs, members).join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = chosen.mapInArrow(pack, "doc_id long, size long, sketch binary, shingles binary")
-    sets = staged(spark, sets, "shingle_sets")
-    links = staged(spark, _linked(pairs, sets), "shingle_links")
+    links = staged(spark, _linked(pairs, docs), "shingle_links")
 
     # Then compare the members of a meeting that are still apart.
     groups = connected(links).withColumnRenamed("node", "doc_id")
@@ -277,8 +303,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "component"))) for side in ("a", "b"))
     rest = left.join(right, "meeting").where("a_doc_id < b_doc_id and a_component != b_component")
     rest = rest.where(fits(F.col("a_size"), F.col("b_size"))).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
-    rest = rest.distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.union(_linked(rest, sets))
+    rest = staged(spark, rest.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle_rest")
+    links = links.union(_linked(rest, docs))
 
     groups = connected(links).select(F.col("node").alias("first"), "component")
     named = measured.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
