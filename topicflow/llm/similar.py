@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 # Shingles of at least ``COMMON`` documents of a sample of about this size are common. The sample
 # steers how selective signatures are, not which pairs are found.
 SAMPLE_DOCUMENTS, COMMON = 20_000, 3
-SKETCH_BINS = 256
+LEAST_BINS_BITS = 6
 # Signatures compared in one group, on average.
 GROUP_SIGNATURES = 4_000_000
 
@@ -201,10 +201,22 @@ def _sets(docs: DataFrame, pairs: DataFrame, column: str, pack: Callable[..., li
 
 
 def _sketch(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """Each set's numbers of shingles by hash, up to 255."""
-    bins = doc * SKETCH_BINS + (shingles % np.uint64(SKETCH_BINS)).astype(np.int64)
-    counts = np.minimum(np.bincount(bins, minlength=len(sizes) * SKETCH_BINS), 255).astype(np.uint8)
-    return [row.tobytes() for row in counts.reshape(-1, SKETCH_BINS)]
+    """Each set's numbers of shingles by hash, up to 255, in a quarter to half as many bins.
+
+    The number of bins is a power of two, so that a sketch can be folded to the length of another.
+    """
+    bins = 1 << np.maximum(np.frexp(np.maximum(sizes, 1))[1] - 2, LEAST_BINS_BITS).astype(np.int64)
+    ends = np.cumsum(bins)
+    at = (ends - bins)[doc] + (shingles % bins[doc].astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=bins.sum()), 255).astype(np.uint8)
+    return [counts[a:b].tobytes() for a, b in zip(ends - bins, ends)]
+
+
+def _differences(left: bytes, right: bytes) -> int:
+    """At least so many shingles are in one of two sketched sets only."""
+    left, right = (np.frombuffer(x, np.uint8).astype(np.int64) for x in (left, right))
+    bins = min(len(left), len(right))
+    return int(np.abs(left.reshape(-1, bins).sum(axis=0) - right.reshape(-1, bins).sum(axis=0)).sum())
 
 
 def _short(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -223,11 +235,8 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint8).reshape(-1, SKETCH_BINS).astype(np.int16)
-                for x in ("left", "right")
-            )
-            differ = np.abs(left - right).sum(axis=1, dtype=np.int64)
+            sketches = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())
+            differ = np.array([_differences(*pair) for pair in sketches], np.int64)
             sizes = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
             yield batch.select(["a", "b"]).filter(pa.array(7 * differ <= sizes))
 
