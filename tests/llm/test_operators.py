@@ -59,6 +59,20 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), component[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_large_sets_share_a_signature_and_pass_the_sketches():
+    random = np.random.default_rng(7)
+    for size in (5, 60, 130, 1000, 4095, 5000):
+        for extra in (0, size // 7, size // 3):  # sizes on both sides of a band's edge
+            left = np.unique(random.integers(0, 1 << 63, size, dtype=np.uint64))
+            right = np.unique(np.concatenate([left, random.integers(0, 1 << 63, extra, dtype=np.uint64)]))
+            doc, shingles = np.repeat([0, 1], [len(left), len(right)]), np.concatenate([left, right])
+            for common in (left[:0], left[: size // 2], left):
+                owner, signature = similar.signatures(doc, shingles, 2, common)
+                assert np.intersect1d(signature[owner == 0], signature[owner == 1]).size, (size, extra, len(common))
+            sketches = similar._sketch(doc, shingles, np.bincount(doc))
+            assert similar._differences(*sketches) <= len(right) - len(left)
+
+
 def test_repeats_match_a_scan_of_all_strings(docs, texts):
     seen, expected = set(), {}
     for number, text in enumerate(texts):
