@@ -86,6 +86,37 @@ def test_repeats_match_a_scan_of_all_strings(docs, texts):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(docs).collect()} == expected
 
 
+def kept_of(rows: list[tuple[int, str]]) -> list[tuple[int, bytes]]:
+    """What is left of each text when every string that a row before it holds goes."""
+    seen, kept = set(), []
+    for number, text in rows:
+        data = text.encode()
+        gone = np.zeros(len(data), bool)
+        for start in range(len(data) - repeats.LENGTH + 1):
+            string = data[start : start + repeats.LENGTH]
+            gone[start : start + repeats.LENGTH] |= string in seen
+            seen.add(string)
+        kept.append((number, np.frombuffer(data, np.uint8)[~gone].tobytes()))
+    return kept
+
+
+def test_a_line_of_many_documents_does_not_fill_one_group(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    line = " ".join(random.choice(WORDS, 40))[:90]
+    letters = random.integers(97, 123, (12_000, 60), dtype=np.uint8)
+    letters[:, 26:34] = letters[:, 26:34] % 2 + 97  # some strings around the line repeat
+    rows = [(i, f"{x[:30].tobytes().decode()}{line}{x[30:].tobytes().decode()}") for i, x in enumerate(letters)]
+    whole = repeats.match_lengths
+
+    def bounded(text, ends, reach):
+        assert len(text) < 1_000_000
+        return whole(text, ends, reach)
+
+    monkeypatch.setattr(repeats, "match_lengths", bounded)
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == kept_of(rows)
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     parts = token_files.write_tokens(docs, str(tmp_path / "tokens"), path("word_bpe_49k.json"))

@@ -6,11 +6,15 @@ out most of the text, and repeats are found by comparing the surroundings of equ
 Surroundings that are equal as a whole are repeats right away. The others are indexed together: a
 run-compressed Burrows-Wheeler transform, with match lengths sampled at the ends of its runs, from
 which the lengths at all other positions follow.
+
+An anchor that very many places share would bring all of them into one group. Its strings are
+therefore compared one by one instead, each under its own hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +31,30 @@ BEFORE = LENGTH - ANCHOR
 # Text whose anchors, and bytes of surroundings, that one group gets on average.
 GROUP_TEXT, GROUP_BYTES = 32 << 20, 3 << 20
 END = 255  # never a byte of UTF-8
+# One in ``SAMPLED`` pieces of ``PIECE`` bytes is searched for common anchors: those seen ``COMMON``
+# times, so about 4096 times in all. This steers how large groups get, not which repeats are found.
+PIECE, SAMPLED, COMMON = 1024, 64, 64
+# Common anchors are sorted and end with the largest hash, so that every hash has a place among them.
+NONE_COMMON = np.array([(1 << 64) - 1], np.uint64)
+
+
+class Anchors(NamedTuple):
+    """Places to compare: position and hash of the anchor, begin, end and hash of its surroundings."""
 
+    at: np.ndarray
+    hashes: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    around: np.ndarray
 
-def anchors(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Position and hash of every anchor, and the hash of its surroundings: from ``BEFORE`` bytes
-    before it to ``LENGTH`` after, or as far as the document goes."""
+
+def anchors(part: TextSlice, common: np.ndarray = NONE_COMMON) -> Anchors:
+    """Every anchor with its surroundings: from ``BEFORE`` bytes before it to ``LENGTH`` after, or as
+    far as the document goes. Each string of a ``common`` anchor stands alone, as its own anchor."""
     size = len(part.data)
     starts = np.concatenate([np.arange(a, b - LENGTH + 1) for a, b in zip(part.starts, part.starts[1:])] or [np.zeros(0, int)])
     if not len(starts):
-        return starts, starts.astype(np.uint64), starts.astype(np.uint64)
+        return Anchors(starts, starts.astype(np.uint64), starts, starts, starts.astype(np.uint64))
     up, down = powers(size)
     sums = running((part.data + np.uint64(1)) * up[:size])
     hashes = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * down[: size - ANCHOR + 1])
@@ -46,12 +65,18 @@ def anchors(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
+    anchor = (least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     chosen = np.zeros(size, bool)
-    chosen[(least[starts] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)] = True
+    chosen[anchor] = True
     at = np.flatnonzero(chosen)
+    often = common[np.searchsorted(common, hashes[at])] == hashes[at]
+    chosen[at[~often]] = False
+    alone, at = starts[chosen[anchor]], at[~often]
     begin, end = surroundings(at, part.starts)
+    hashes = hashes[at]
+    at, begin, end = (np.concatenate(x) for x in ((at, alone), (begin, alone), (end, alone + LENGTH)))
     around = mix(mix((sums[end] - sums[begin]) * down[begin]) + ((end - begin) << 8 | (at - begin)).astype(np.uint64))
-    return at, hashes[at], around
+    return Anchors(at, np.concatenate([hashes, around[len(hashes) :]]), begin, end, around)
 
 
 def surroundings(at: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,16 +149,39 @@ def _groups(total: int, each: int) -> int:
     return max(1, -(-total // each))
 
 
+def common_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Hashes of the anchors that very many places share, and about how many places these are."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            counts = -(-np.diff(part.starts) // PIECE)
+            doc = np.repeat(np.arange(len(counts)), counts)
+            piece = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
+            drawn = mix(mix(part.ids[doc]) + piece.astype(np.uint64)) % np.uint64(SAMPLED) == 0
+            begin = part.starts[doc[drawn]] + PIECE * piece[drawn]
+            end = np.minimum(begin + PIECE, part.starts[doc[drawn] + 1])
+            data = np.concatenate([part.data[a:b] for a, b in zip(begin, end)] or [part.data[:0]])
+            found = anchors(TextSlice(begin, data, np.concatenate([[0], np.cumsum(end - begin)])))
+            yield pa.RecordBatch.from_pydict({"anchor": found.hashes.view(np.int64)})
+
+    counts = docs.mapInArrow(draw, "anchor long").groupBy("anchor").count().where(F.col("count") >= COMMON).toPandas()
+    hashes = np.sort(counts["anchor"].to_numpy(np.int64).view(np.uint64))
+    return np.concatenate([hashes, NONE_COMMON]), int(counts["count"].sum()) * SAMPLED
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and packed ``spans`` of bytes covered by strings that start earlier; a document may
     have several rows."""
     spark = docs.sparkSession
-    groups = _groups(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, GROUP_TEXT)
+    hashes, places = common_anchors(docs)
+    common = spark.sparkContext.broadcast(hashes)
+    # Other text has an anchor every BEFORE / 2 bytes, these places up to BEFORE + 1 strings each.
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    groups = _groups(total + places * (BEFORE + 1) * BEFORE // 2, GROUP_TEXT)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            at, anchor, around = anchors(part)
-            begin, end = surroundings(at, part.starts)
+            at, anchor, begin, end, around = anchors(part, common.value)
             doc = np.searchsorted(part.starts, at, "right") - 1
             ids, base = part.ids[doc], part.starts[doc]
             # Copies within these documents need not travel: all but the first are repeats.
