@@ -42,9 +42,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
+    """Keep the document of smallest id in each group of near-duplicates, and one of rows that repeat
+    both its id and text."""
     others = near_duplicates(docs).where("doc_id != component_id")
-    return docs.join(others, "doc_id", "left_anti").select(COLUMNS)
+    return docs.join(others, "doc_id", "left_anti").select(COLUMNS).dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

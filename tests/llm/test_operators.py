@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from topicflow.llm import language, nearest, packing, pieces, quality, repeats, similar, token_files, top_k, url_rules
 from topicflow.llm.tokens import pack, word_encoder
 from topicflow.sources.topics import read_table
@@ -117,6 +118,25 @@ def test_a_line_of_many_documents_does_not_fill_one_group(spark, monkeypatch):
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == kept_of(rows)
 
 
+def test_rows_that_share_an_id_lose_what_earlier_documents_hold(spark, texts):
+    long = [t for t in texts if t and len(t) > 300][:6]
+    one, two = f"{long[0]} {long[1]}", f"{long[1]} {long[2]}"
+    once = [(1, long[0]), (2, one), (3, two), (4, long[3]), (5, f"{long[3]} {long[4]}")]
+    schema = "doc_id long, text string"
+    found = repeats.remove_repeats(spark.createDataFrame(once * 2, schema).repartition(3)).collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(kept_of(once) * 2)
+
+    shared = [(1, long[0]), (7, one), (7, two)]
+    found = sorted((r.doc_id, bytes(r.kept)) for r in repeats.remove_repeats(spark.createDataFrame(shared, schema)).collect())
+    assert found in (sorted(kept_of(shared)), sorted(kept_of([shared[0], shared[2], shared[1]])))
+
+
+def test_a_table_delivered_twice_leaves_each_document_once(spark, texts):
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts[:20])]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == list(range(20))
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     parts = token_files.write_tokens(docs, str(tmp_path / "tokens"), path("word_bpe_49k.json"))

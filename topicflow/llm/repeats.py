@@ -31,6 +31,8 @@ BEFORE = LENGTH - ANCHOR
 # Text whose anchors, and bytes of surroundings, that one group gets on average.
 GROUP_TEXT, GROUP_BYTES = 32 << 20, 3 << 20
 END = 255  # never a byte of UTF-8
+# What tells documents apart: the id, and a hash of the text for rows that share one.
+DOCUMENT = ["doc_id", "text_key"]
 # One in ``SAMPLED`` pieces of ``PIECE`` bytes is searched for common anchors: those seen ``COMMON``
 # times, so about 4096 times in all. This steers how large groups get, not which repeats are found.
 PIECE, SAMPLED, COMMON = 1024, 64, 64
@@ -145,6 +147,27 @@ def _spans(docs: np.ndarray, begin: np.ndarray, end: np.ndarray) -> dict[int, by
     return found
 
 
+def _numbered(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number documents in order of id and key: the number of each row, and a row of each number."""
+    order = np.lexsort((keys, ids))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(ids[order]) != 0) | (np.diff(keys[order]) != 0)
+    number = np.zeros(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return number, order[new]
+
+
+def _copies(place: np.ndarray, *content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows with equal ``content``: one in the first place, and all that are in later places."""
+    order = np.lexsort((place, *content))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for x in content:
+        new[1:] |= x[order][1:] != x[order][:-1]
+    first = order[new]
+    return first, order[place[order] > place[first][np.cumsum(new) - 1]]
+
+
 def _groups(total: int, each: int) -> int:
     return max(1, -(-total // each))
 
@@ -170,8 +193,8 @@ def common_anchors(docs: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and packed ``spans`` of bytes covered by strings that start earlier; a document may
-    have several rows."""
+    """``doc_id``, ``text_key`` and packed ``spans`` of bytes covered by strings that start earlier; a
+    document may have several rows. Rows of ``docs`` that agree in id and key are one document."""
     spark = docs.sparkSession
     hashes, places = common_anchors(docs)
     common = spark.sparkContext.broadcast(hashes)
@@ -180,65 +203,59 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     groups = _groups(total + places * (BEFORE + 1) * BEFORE // 2, GROUP_TEXT)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for batch in batch_slices(batches):
+            part = TextSlice(batch.column("doc_id").to_numpy(), *flat_bytes(batch.column("text")))
+            keys = batch.column("text_key").to_numpy()
             at, anchor, begin, end, around = anchors(part, common.value)
             doc = np.searchsorted(part.starts, at, "right") - 1
-            ids, base = part.ids[doc], part.starts[doc]
+            number, named = _numbered(part.ids, keys)
+            base = part.starts[doc]
             # Copies within these documents need not travel: all but the first are repeats.
-            order = np.lexsort((at - base, ids, around))
-            again = np.zeros(len(at), bool)
-            again[order[1:]] = around[order[1:]] == around[order[:-1]]
-            spans = _spans(ids[again], (begin - base)[again], (end - base)[again])
-            for doc_id, packed in spans.items():
-                yield_rows.append((doc_id % groups, doc_id, packed))
-            fresh = np.flatnonzero(~again)
+            fresh, again = _copies(number[doc] << 32 | (at - base), around)
+            spans = _spans(number[doc[again]], (begin - base)[again], (end - base)[again])
             group = (anchor[fresh] >> np.uint64(40)).astype(np.int64) % groups
             fresh, group = fresh[np.argsort(group, kind="stable")], np.sort(group)
             cuts = np.searchsorted(group, np.arange(groups + 1))
-            rows = {name: [] for name in ("group", "anchor", "around", "ids", "places", "span_id", "spans")}
-            places = np.stack([at - base, at - begin, end - at], axis=1).astype("<u4")
+            sides = (at - base) << 16 | (at - begin) << 8 | (end - at)
+            rows = []
             for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                 if b > a:
                     own = fresh[a:b]
-                    values = g, anchor[own].tobytes(), around[own].tobytes(), ids[own].tobytes(), places[own].tobytes(), None, None
-                    for column, value in zip(rows.values(), values):
-                        column.append(value)
-            for g, doc_id, packed in yield_rows:
-                for column, value in zip(rows.values(), (g, b"", b"", b"", b"", doc_id, packed)):
-                    column.append(value)
-            yield_rows.clear()
-            kinds = [pa.int64(), *[pa.binary()] * 4, pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows.values(), kinds)], list(rows))
-
-    yield_rows: list[tuple[int, int, bytes]] = []
+                    values = anchor[own], around[own], part.ids[doc[own]], keys[doc[own]], sides[own]
+                    rows.append((g, *(x.tobytes() for x in values), None, None, None))
+            for n, packed in spans.items():
+                doc_id, key = int(part.ids[named[n]]), int(keys[named[n]])
+                rows.append((doc_id % groups, *[b""] * 5, doc_id, key, packed))
+            kinds = [pa.int64(), *[pa.binary()] * 5, pa.int64(), pa.int64(), pa.binary()]
+            names = ["group", "anchor", "around", "ids", "keys", "places", "span_id", "span_key", "spans"]
+            columns = zip(*rows) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     def meet(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        anchor, around, ids = read("anchor", np.uint64), read("around", np.uint64), read("ids", np.int64)
-        at, left, right = read("places", "<u4").reshape(-1, 3).astype(np.int64).T
-        order = np.lexsort((at, ids, around, anchor))
-        anchor, around, ids, at, left, right = (x[order] for x in (anchor, around, ids, at, left, right))
-        same = lambda x: np.concatenate([[False], x[1:] == x[:-1]])[: len(x)]
-        again = same(anchor) & same(around)
-        spans = _spans(ids[again], (at - left)[again], (at + right)[again])
+        anchor, around, places = read("anchor", np.uint64), read("around", np.uint64), read("places", np.int64)
+        ids, keys = read("ids", np.int64), read("keys", np.int64)
+        number, named = _numbered(ids, keys)
+        at, left, right = places >> 16, places >> 8 & 255, places & 255
+        first, again = _copies(number << 32 | at, around, anchor)
+        spans = _spans(number[again], (at - left)[again], (at + right)[again])
         # Anchors with several surroundings: the first of each may still hold repeats.
-        first = np.flatnonzero(~again)
-        known = same(anchor[first])
-        several = known | np.append(known[1:], False)[: len(known)]
-        several = first[several]
-        order = several[np.argsort(ids[several], kind="stable")]
-        cuts = np.flatnonzero(np.concatenate([[True], ids[order][1:] != ids[order][:-1]])) if len(order) else []
+        known = np.concatenate([[False], anchor[first][1:] == anchor[first][:-1]])[: len(first)]
+        several = first[known | np.append(known[1:], False)[: len(known)]]
+        order = several[np.argsort(number[several], kind="stable")]
+        cuts = np.flatnonzero(np.concatenate([[True], np.diff(number[order]) != 0])) if len(order) else []
         wanted = np.stack([anchor.view(np.int64), at, left, right], axis=1)
-        open_rows = [(int(ids[order[a]]), wanted[order[a:b]].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])]
-        passed = [(i, s) for i, s in zip(table["span_id"].to_pylist(), table["spans"].to_pylist()) if s is not None]
-        rows = [(i, s, None) for i, s in [*spans.items(), *passed]] + [(i, None, o) for i, o in open_rows]
-        columns = zip(*rows) if rows else ([], [], [])
-        kinds = pa.int64(), pa.binary(), pa.binary()
-        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "spans", "open"])
-
-    found = docs.mapInArrow(find, "group long, anchor binary, around binary, ids binary, places binary, span_id long, spans binary")
-    found = staged(spark, found.groupBy("group").applyInArrow(meet, "doc_id long, spans binary, open binary"), "repeats_found")
-    unsettled = found.where("open is not null").groupBy("doc_id").agg(F.collect_list("open").alias("open"))
+        rows = [(int(ids[named[n]]), int(keys[named[n]]), x, None) for n, x in spans.items()]
+        rows += [x + (None,) for x in zip(*(table[c].to_pylist() for c in ("span_id", "span_key", "spans"))) if x[2] is not None]
+        rows += [(int(ids[order[a]]), int(keys[order[a]]), None, wanted[order[a:b]].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])]
+        columns = zip(*rows) if rows else [[]] * 4
+        kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
+        return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*DOCUMENT, "spans", "open"])
+
+    schema = "group long, anchor binary, around binary, ids binary, keys binary, places binary, span_id long, span_key long, spans binary"
+    found = docs.mapInArrow(find, schema).groupBy("group").applyInArrow(meet, "doc_id long, text_key long, spans binary, open binary")
+    found = staged(spark, found, "repeats_found")
+    unsettled = found.where("open is not null").groupBy(DOCUMENT).agg(F.collect_list("open").alias("open"))
     bytes_open = found.agg(F.sum(F.length("open"))).first()[0] or 0
     index_groups = _groups(bytes_open // 32 * (BEFORE + LENGTH), GROUP_BYTES)
 
@@ -246,20 +263,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         for batch in batch_slices(batches):
             data, starts = flat_bytes(batch.column("text"))
             rows = []
-            for doc_id, start, lists in zip(batch.column("doc_id").to_pylist(), starts.tolist(), batch.column("open").to_pylist()):
+            for doc_id, key, start, lists in zip(*(batch.column(c).to_pylist() for c in DOCUMENT), starts.tolist(), batch.column("open").to_pylist()):
                 wanted = np.frombuffer(b"".join(lists), np.int64).reshape(-1, 4)
                 group = (wanted[:, 0].view(np.uint64) >> np.uint64(20)).astype(np.int64) % index_groups
                 for g in np.unique(group).tolist():
                     own = wanted[group == g, 1:]
                     pieces = [data[start + a - b : start + a + c].tobytes() for a, b, c in own.tolist()]
-                    rows.append((g, doc_id, (own[:, 0] - own[:, 1]).tobytes(), bytes([END]).join(pieces)))
+                    rows.append((g, doc_id, key, (own[:, 0] - own[:, 1]).tobytes(), bytes([END]).join(pieces)))
             if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(("group", "doc_id", "begins", "pieces"), map(list, zip(*rows)))))
+                yield pa.RecordBatch.from_pydict(dict(zip(("group", *DOCUMENT, "begins", "pieces"), map(list, zip(*rows)))))
 
     def index(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
+        table = table.take(_numbered(*(table[c].to_numpy() for c in DOCUMENT))[1])
         begins = [np.frombuffer(x, np.int64) for x in table["begins"].to_pylist()]
-        ids = np.repeat(table["doc_id"].to_numpy(), [len(x) for x in begins])
+        number = np.repeat(np.arange(len(begins)), [len(x) for x in begins])
         text = np.frombuffer(bytes([END]).join(table["pieces"].to_pylist()) + bytes([END]), np.uint8)
         ends = np.flatnonzero(text == END)
         starts = np.concatenate([[0], ends[:-1] + 1])
@@ -268,15 +285,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         order, common = match_lengths(text, ends, BEFORE + LENGTH)
         # Neighbours with LENGTH bytes in common hold one string; it stays where it comes first.
         cuts = np.flatnonzero(common < LENGTH)
-        rank = np.cumsum(np.concatenate([[0], ids[1:] != ids[:-1]]))[piece] << 40 | place
+        rank = number[piece] << 32 | place
         earliest = np.repeat(np.minimum.reduceat(rank[order], cuts), np.diff(np.append(cuts, len(text))))
         repeat = order[(rank[order] > earliest)]
         repeat = repeat[repeat + LENGTH <= ends[piece[repeat]]]
-        spans = _spans(ids[piece[repeat]], place[repeat], place[repeat] + LENGTH)
-        return pa.table({"doc_id": pa.array(list(spans), pa.int64()), "spans": pa.array(list(spans.values()), pa.binary())})
+        spans = _spans(number[piece[repeat]], place[repeat], place[repeat] + LENGTH)
+        found = table.select(DOCUMENT).take(pa.array(list(spans), pa.int64()))
+        return found.append_column("spans", pa.array(list(spans.values()), pa.binary()))
 
-    pieces = docs.join(unsettled, "doc_id").select("doc_id", "text", "open").mapInArrow(cut, "group long, doc_id long, begins binary, pieces binary")
-    return found.where("spans is not null").select("doc_id", "spans").union(pieces.groupBy("group").applyInArrow(index, "doc_id long, spans binary"))
+    pieces = docs.join(unsettled, DOCUMENT).select(*DOCUMENT, "text", "open")
+    pieces = pieces.mapInArrow(cut, "group long, doc_id long, text_key long, begins binary, pieces binary")
+    indexed = pieces.groupBy("group").applyInArrow(index, "doc_id long, text_key long, spans binary")
+    return found.where("spans is not null").select(*DOCUMENT, "spans").union(indexed)
 
 
 def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
@@ -285,13 +305,11 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a document of
     smaller id, or before it in the same one. Null, empty and short texts stay as they are.
-    Documents that share an id cannot be told apart, so they stay whole; later ones still lose what
-    they repeat from them.
+    Different texts of one id follow each other in the order of their hashes. Rows that agree in id
+    and text are one document: each of them keeps what the others keep.
     """
-    whole = documents(docs, *carried)
-    docs = whole.select("doc_id", "text")
-    twice = docs.groupBy("doc_id").count().where("count > 1")
-    spans = repeated_spans(docs).join(twice, "doc_id", "left_anti").groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
+    whole = documents(docs, *carried).withColumn("text_key", F.xxhash64("text"))
+    spans = repeated_spans(whole.select(*DOCUMENT, "text")).groupBy(DOCUMENT).agg(F.collect_list("spans").alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
@@ -299,9 +317,9 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
             begins, ends, kept = [], [], []
             for a, b, lists in zip(starts.tolist(), starts[1:].tolist(), batch.column("spans").to_pylist()):
                 edges = np.zeros(b - a + 1, np.int64)
-                for begin, end in np.frombuffer(b"".join(lists or []), np.int64).reshape(-1, 2).tolist():
-                    edges[begin] += 1
-                    edges[end] -= 1
+                found = np.frombuffer(b"".join(lists or []), np.int64).reshape(-1, 2)
+                np.add.at(edges, found[:, 0], 1)
+                np.subtract.at(edges, found[:, 1], 1)
                 gone = np.cumsum(edges) > 0
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
                 begins.append(turns[::2])
@@ -315,7 +333,7 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
 
     schema = "doc_id long, n_bytes long, begins array<long>, ends array<long>, kept binary"
     schema += "".join(f", `{name}` {whole.schema[name].dataType.simpleString()}" for name in carried)
-    return whole.join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return whole.join(spans, DOCUMENT, "left").mapInArrow(remove, schema)
 
 
 def repeats_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
