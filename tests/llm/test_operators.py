@@ -227,6 +227,16 @@ def test_neighbours_are_mostly_found(vectors):
     assert right >= 0.8 * 10 * len([q for q in known if q % 20 == 0])
 
 
+def test_small_tables_give_all_neighbours(vectors):
+    frame, known = vectors
+    for size in (2, 10, 25):
+        few = {i: known[i] for i in range(size)}
+        found = {}
+        for r in nearest.nearest(frame.where(F.col("vec_id") < size), F.lit(True), 20).collect():
+            found.setdefault(r.query_id, set()).add(r.vec_id)
+        assert {q: len(ids) for q, ids in found.items()} == dict.fromkeys(few, min(20, size - 1))
+
+
 def test_longest_rule_wins(spark, monkeypatch):
     urls = [None, "", "x", "http://", "https://WWW.Example.com/en/a?b", "http://example.com/en", "http://notexample.com/en/", "http://a.net/fr/#x", "ftp://b.org/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", F.lit("clash"))

@@ -3,7 +3,7 @@
 A tree splits space at each node by the projection onto the difference of two random vectors. Its
 leaves, the cells, hold all rows. A query walks every tree through one shared priority queue that
 always opens the branch whose splits it misses by least, until it has seen a fixed share of the
-cells. The rows of those cells are then ranked by their exact inner product.
+cells and enough rows in them. These rows are then ranked by their exact inner product.
 """
 
 from __future__ import annotations
@@ -68,12 +68,13 @@ def cells_of(forest: list[Tree], rows: np.ndarray, depth: int) -> np.ndarray:
     return np.stack(cells, axis=1)
 
 
-def cells_to_visit(forest: list[Tree], query: np.ndarray, depth: int, visits: int) -> list[int]:
-    """The first ``visits`` cells that the shared queue reaches, over all trees."""
+def cells_to_visit(forest: list[Tree], query: np.ndarray, depth: int, visits: int, held: np.ndarray, least: int) -> list[int]:
+    """The first ``visits`` cells that the shared queue reaches, over all trees, and more until those
+    of one tree hold ``least`` candidates, of which each cell has ``held``, or no cell is left."""
     margins = [(tree.directions @ query - tree.thresholds).tolist() for tree in forest]
     queue = [(0.0, tree, 0) for tree in range(len(forest))]
-    found, inner = [], 2**depth - 1
-    while queue and len(found) < visits:
+    found, seen, inner = [], [0] * len(forest), 2**depth - 1
+    while queue and (len(found) < visits or max(seen) < least):
         missed, tree, node = heapq.heappop(queue)
         while node < inner:
             margin = margins[tree][node]
@@ -81,6 +82,7 @@ def cells_to_visit(forest: list[Tree], query: np.ndarray, depth: int, visits: in
             heapq.heappush(queue, (max(missed, abs(margin)), tree, 4 * node + 3 - near))
             node = near
         found.append(node - inner + tree * 2**depth)
+        seen[tree] += held[found[-1]]
     return found
 
 
@@ -114,7 +116,8 @@ def nearest(
         for batch in batches:
             rows = matrix(batch.column("embedding"))
             if search:
-                cells = [cells_to_visit(forest.value, row, depth, visits) for row in rows]
+                # One more than k, as the query may be among them.
+                cells = [cells_to_visit(forest.value, row, depth, visits, held, k + 1) for row in rows]
             else:
                 cells = list(cells_of(forest.value, rows, depth))
             yield pa.RecordBatch.from_arrays(
@@ -124,6 +127,11 @@ def nearest(
     kind = vectors.schema["embedding"].dataType.simpleString()
     placed_schema = f"vec_id long, embedding {kind}, cells array<int>"
     rows = vectors.mapInArrow(lambda b: place(b, False), placed_schema)
+    # Rows that repeat an id count once in each tree.
+    candidates = rows.groupBy("vec_id").agg(F.min("cells").alias("cells")).select(F.explode("cells").alias("cell"))
+    held = np.zeros(trees * 2**depth, np.int64)
+    for cell, count in candidates.groupBy("cell").count().collect():
+        held[cell] = count
     queries = vectors.where(is_query).mapInArrow(lambda b: place(b, True), placed_schema)
     rows, queries = (x.withColumn("cell", F.explode("cells")).drop("cells") for x in (rows, queries))
 
