@@ -49,10 +49,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that occur earlier; characters that a cut leaves incomplete go with them."""
-    left = remove_repeats(docs, "lang", "source")
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    """Cut passages that occur earlier; characters that they hold in part stay."""
+    left = remove_repeats(docs, "lang", "source", whole_characters=True)
+    return left.withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -137,6 +137,15 @@ def test_a_table_delivered_twice_leaves_each_document_once(spark, texts):
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == list(range(20))
 
 
+def test_cuts_take_whole_characters_and_no_others(spark, texts):
+    # Made-up damaged text: the sign for an unreadable character stands in it from the start.
+    passage = next(t for t in texts if t and len(t) > 300)[:200]
+    rows = [(1, f"é{passage}é"), (2, "a \ufffd b"), (3, f"\ufffd x é{passage}è y \ufffd"), (4, f"ũ{passage}ĩ")]
+    docs = spark.createDataFrame([(*r, "en", "web") for r in rows], "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.text for r in corpus_pipeline.without_repeats(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1], 3: "\ufffd x è y \ufffd", 4: "ũĩ"}
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_path):
     tokenizer = Tokenizer.from_file(path("word_bpe_49k.json"))
     parts = token_files.write_tokens(docs, str(tmp_path / "tokens"), path("word_bpe_49k.json"))

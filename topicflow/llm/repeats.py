@@ -299,14 +299,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return found.where("spans is not null").select(*DOCUMENT, "spans").union(indexed)
 
 
-def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
+def remove_repeats(docs: DataFrame, *carried: str, whole_characters: bool = False) -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``begins`` and ``ends`` and the bytes ``kept`` of every
     document, and its columns ``carried``.
 
     A byte goes if a string of 100 bytes that covers it also starts earlier: in a document of
     smaller id, or before it in the same one. Null, empty and short texts stay as they are.
     Different texts of one id follow each other in the order of their hashes. Rows that agree in id
-    and text are one document: each of them keeps what the others keep.
+    and text are one document: each of them keeps what the others keep. With ``whole_characters`` a
+    character goes only if all of its bytes do.
     """
     whole = documents(docs, *carried).withColumn("text_key", F.xxhash64("text"))
     spans = repeated_spans(whole.select(*DOCUMENT, "text")).groupBy(DOCUMENT).agg(F.collect_list("spans").alias("spans"))
@@ -321,6 +322,10 @@ def remove_repeats(docs: DataFrame, *carried: str) -> DataFrame:
                 np.add.at(edges, found[:, 0], 1)
                 np.subtract.at(edges, found[:, 1], 1)
                 gone = np.cumsum(edges) > 0
+                if whole_characters and gone.any():
+                    first = np.flatnonzero(np.append(data[a:b] & 0xC0 != 0x80, True))
+                    first[0] = 0
+                    gone = np.repeat(np.logical_and.reduceat(gone, first), np.diff(np.append(first, len(gone))))
                 turns = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
                 begins.append(turns[::2])
                 ends.append(turns[1::2])
