@@ -3,9 +3,9 @@
 Every string of ``LENGTH`` bytes has an anchor: of the 32-byte strings in it, the first of those with
 the smallest hash. Equal strings have equal anchors at equal places, so anchors that occur once rule
 out most of the text, and repeats are found by comparing the surroundings of equal anchors only.
-Surroundings that are equal as a whole are repeats right away. The others are indexed together: a
-run-compressed Burrows-Wheeler transform, with match lengths sampled at the ends of its runs, from
-which the lengths at all other positions follow.
+Surroundings that are equal as a whole are repeats right away. The others are indexed in groups, each
+by a full suffix array. Match lengths are compared at the ends of the runs of its Burrows-Wheeler
+transform only; the lengths at all other positions follow from these.
 
 An anchor that very many places share would bring all of them into one group. Its strings are
 therefore compared one by one instead, each under its own hash.
