@@ -5,8 +5,8 @@ two, the entries of ``A @ B.T`` are the pairs of tokens that share a byte. Where
 at one byte, the text falls into groups; the product of the two token-group matrices has an entry for
 each pair of tokens in one group. Those grow with the square of a group, so they are only counted.
 
-No token reaches over a blank that follows other characters, so texts are aligned in units that begin
-with such a blank. Natural text repeats its words: a worker aligns a unit once and keeps the result.
+No token reaches over a blank that follows other characters, so a long text is cut at such a blank and
+aligned in sections.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,14 +27,12 @@ from tokenizers import Tokenizer
 from topicflow.llm.incidence import Incidence, intervals, product_sizes, row_products, transposed
 from topicflow.llm.pieces import BLANK, piece_encoder
 from topicflow.llm.tables import batch_slices, documents, read_documents
-from topicflow.llm.tokens import _ranks
+from topicflow.llm.tokens import _RARE_SPACE as RARE_SPACE
+from topicflow.llm.tokens import BYTE_LEVEL_PATTERN, _ranks
 from topicflow.plans.common import staged
 
-UNIT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
-UNIT_START = re.compile(r"(?<=\S) ")
+SECTION_START = re.compile(r"(?<=\S) ")
 SECTION_CHARS = 1 << 20
-# Aligned units that a worker keeps, and the longest of them.
-UNITS_KEPT, UNIT_CHARS = 200_000, 64
 # Linked id pairs whose statistics are broadcast at a time: about 100 MB.
 PAIRS_PER_BLOCK = 2_000_000
 
@@ -44,13 +43,14 @@ ALIGNED_SCHEMA = (
 
 
 class Aligned(NamedTuple):
-    """The alignment of one unit. ``links`` are packed 64-bit pairs of ids, see ``Aligner.pair``."""
+    """The alignment of one section. ``links`` are pairs of ids, see ``Aligner.pair``."""
 
-    links: bytes
-    groups: str
     n_a: int
     n_b: int
+    n_groups: int
     n_shared: int
+    groups: str
+    links: np.ndarray
 
 
 class Aligner:
@@ -60,86 +60,69 @@ class Aligner:
         self.tokenizer = Tokenizer.from_file(byte_level)
         self.tokenizer.encode_special_tokens = True  # their strings are plain text here
         vocabulary, _, byte_of = _ranks(byte_level)
-        self.a_bytes = {i: bytes(byte_of[c] for c in token) for token, i in vocabulary.items()}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+        self.fast = tiktoken.Encoding("texts", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = sorted(ranks, key=ranks.get)
         self.model = piece_encoder(pieces).model
+        names = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.b_bytes = [
-            bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace(BLANK, " ").encode()
-            for i, piece in enumerate(self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
+            bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace(BLANK, " ").encode() for i, name in enumerate(names)
         ]
-        self.units: dict[str, Aligned | None] = {}
+        self.a_lengths, self.b_lengths = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
+        # An id in the text of a group is followed by a comma, or by what ends its side of the group.
+        size = max(len(self.a_bytes), len(names))
+        self.written = [f"{i}{mark}" for i in range(size) for mark in ",|;"]
 
     def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a * len(self.b_bytes) + b
 
-    def _encode_b(self, units: list[str]) -> list[list[int]]:
+    def _encode_a(self, text: str) -> np.ndarray:
+        """What counts as white space differs between the encoders for a few characters."""
+        if RARE_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text).astype(np.int64)
+
+    def _encode_b(self, texts: list[str]) -> list[list[int]]:
         """The model itself puts the first blank before a text, but none before an empty one."""
-        found = self.model.encode([unit[1:] for unit in units], num_threads=1)
-        return [[self.model.piece_to_id(BLANK)] if unit == " " else ids for unit, ids in zip(units, found)]
-
-    def _align(self, units: list[str]) -> dict[str, Aligned | None]:
-        """None for a unit that one of the tokenizers changes."""
-        found: dict[str, Aligned | None] = {}
-        kept, a_ids, b_ids = [], [], []
-        encoded = self.tokenizer.encode_batch_fast(units, add_special_tokens=False)
-        for unit, a, b in zip(units, (e.ids for e in encoded), self._encode_b(units)):
-            raw = unit.encode()
-            if b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b)):
-                kept.append(unit)
-                a_ids.append(a)
-                b_ids.append(b)
-            else:
-                found[unit] = None
-        if not kept:
-            return found
-        flat_a, flat_b = (np.concatenate(ids).astype(np.int64) for ids in (a_ids, b_ids))
-        a = intervals([len(self.a_bytes[i]) for i in flat_a.tolist()])
-        b = intervals([len(self.b_bytes[i]) for i in flat_b.tolist()])
-        rows, columns = row_products(a, transposed(b, b.starts[-1]))
-        links = self.pair(flat_a[rows], flat_b[columns])
-
-        common = np.intersect1d(a.starts[1:], b.starts[1:], assume_unique=True)
-        group_a, group_b = (Incidence(np.arange(len(m.starts)), np.searchsorted(common, m.starts[1:])) for m in (a, b))
-        shared = np.cumsum(np.append(0, product_sizes(group_a, transposed(group_b, len(common)))))
-        # Where each group ends among the tokens, and each unit among tokens, links and groups.
-        ends_a, ends_b = (np.searchsorted(m.starts, common).tolist() for m in (a, b))
-        names_a, names_b = (list(map(str, flat.tolist())) for flat in (flat_a, flat_b))
-        texts = [
-            f"{','.join(names_a[a0:a1])}|{','.join(names_b[b0:b1])}"
-            for a0, a1, b0, b1 in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)
-        ]
-        unit_a = np.cumsum([0, *map(len, a_ids)])
-        unit_links = np.searchsorted(rows, unit_a).tolist()
-        unit_groups = np.searchsorted(ends_a, unit_a, "right").tolist()
-        shared = shared[unit_a].tolist()
-        for i, unit in enumerate(kept):
-            found[unit] = Aligned(
-                links[unit_links[i] : unit_links[i + 1]].tobytes(),
-                ";".join(texts[unit_groups[i] : unit_groups[i + 1]]),
-                len(a_ids[i]),
-                len(b_ids[i]),
-                shared[i + 1] - shared[i],
-            )
-        return found
+        found = self.model.encode([text[1:] for text in texts], num_threads=1)
+        return [[self.model.piece_to_id(BLANK)] if text == " " else ids for text, ids in zip(texts, found)]
 
     def align(self, sections: list[str]) -> list[Aligned | None]:
-        """The alignment of each section of text; None if a tokenizer changes it."""
-        split = [UNIT.findall(section) for section in sections]
-        if len(self.units) > UNITS_KEPT:
-            self.units.clear()
-        new = [unit for unit in set().union(*split) if unit not in self.units]
-        long = {}
-        for start in range(0, len(new), 20_000):
-            for unit, aligned in self._align(new[start : start + 20_000]).items():
-                (self.units if len(unit) <= UNIT_CHARS else long)[unit] = aligned
-        out = []
-        for units in split:
-            parts = [self.units[u] if u in self.units else long[u] for u in units]
-            if None in parts:
-                out.append(None)
-            else:
-                links, groups, *counts = zip(*parts)
-                out.append(Aligned(b"".join(links), ";".join(groups), *map(sum, counts)))
-        return out
+        """The alignment of each section, which begins with a blank; None if a tokenizer changes it."""
+        encoded: list[tuple[np.ndarray, np.ndarray] | None] = []
+        for text, b in zip(sections, self._encode_b(sections)):
+            a, raw = self._encode_a(text), text.encode()
+            same = b"".join(map(self.a_bytes.__getitem__, a.tolist())) == raw == b"".join(map(self.b_bytes.__getitem__, b))
+            encoded.append((a, np.array(b, np.int64)) if same else None)
+        kept = [pair for pair in encoded if pair is not None]
+        aligned = iter(self._align(kept) if kept else [])
+        return [None if pair is None else next(aligned) for pair in encoded]
+
+    def _align(self, encoded: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[Aligned]:
+        ids_a, ids_b = map(np.concatenate, zip(*encoded))
+        a, b = intervals(self.a_lengths[ids_a]), intervals(self.b_lengths[ids_b])
+        rows, columns = row_products(a, transposed(b, b.starts[-1]))
+        links = self.pair(ids_a[rows], ids_b[columns])
+
+        # Tokens that end a group, and the group of each token.
+        last_a, last_b = (np.isin(x.starts[1:], y.starts[1:], assume_unique=True) for x, y in ((a, b), (b, a)))
+        of_a, of_b = (np.cumsum(last) - last for last in (last_a, last_b))
+        by_group = transposed(Incidence(np.arange(len(ids_b) + 1), of_b), of_b[-1] + 1)
+        shared = product_sizes(Incidence(np.arange(len(ids_a) + 1), of_a), by_group)
+
+        # In the text, a group's A tokens come before its B tokens.
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + by_group.starts[of_a]] = 3 * ids_a + last_a
+        order[np.arange(len(ids_b)) + (np.flatnonzero(last_a) + 1)[of_b]] = 3 * ids_b + 2 * last_b
+
+        ends_a, ends_b = (np.cumsum([0, *map(len, ids)]) for ids in zip(*encoded))
+        ends_links = np.searchsorted(rows, ends_a)
+        totals = [np.append(0, np.cumsum(x))[ends_a] for x in (last_a, shared)]
+        for i in range(len(encoded)):
+            (a0, a1), (b0, b1), (l0, l1) = (ends[i : i + 2].tolist() for ends in (ends_a, ends_b, ends_links))
+            text = "".join(map(self.written.__getitem__, order[a0 + b0 : a1 + b1].tolist()))
+            n_groups, n_shared = (int(total[i + 1] - total[i]) for total in totals)
+            yield Aligned(a1 - a0, b1 - b0, n_groups, n_shared, text[:-1], links[l0:l1])
 
 
 @lru_cache(maxsize=2)
@@ -148,23 +131,23 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
 
 
 def _sections(text: str) -> Iterator[str]:
-    """A text after one more blank, in parts that begin with a unit."""
-    text, start = " " + text, 0
-    while found := UNIT_START.search(text, start + SECTION_CHARS):
+    """A text after one more blank, in parts that begin with a blank; none for an empty text."""
+    text, start = " " + text if text else "", 0
+    while found := SECTION_START.search(text, start + SECTION_CHARS):
         yield text[start : found.start()]
         start = found.start()
-    yield text[start:]
+    if text:
+        yield text[start:]
 
 
 def _document(parts: list[Aligned | None]) -> tuple:
     """Counts, groups, and the distinct linked pairs of ids with how often each one is linked."""
     if not parts or None in parts:
         return 0, 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-    links, groups, *counts = zip(*parts)
-    groups = ";".join(groups)
-    pairs, times = np.unique(np.frombuffer(b"".join(links), np.int64), return_counts=True)
-    n_a, n_b, n_shared = map(sum, counts)
-    return n_a, n_b, groups.count("|"), int(times.sum()), n_shared, groups, pairs, times
+    *counts, groups, links = zip(*parts)
+    n_a, n_b, n_groups, n_shared = map(sum, counts)
+    pairs, times = np.unique(np.concatenate(links), return_counts=True)
+    return n_a, n_b, n_groups, int(times.sum()), n_shared, ";".join(groups), pairs, times
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -183,10 +166,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         for batch in batch_slices(batches):
             texts = batch.column("text").to_pylist()
             if len(texts) == 1:  # perhaps a long one
-                found = [[both.align([section])[0] for section in _sections(texts[0])] if texts[0] else []]
+                found = [[both.align([section])[0] for section in _sections(texts[0])]]
             else:
-                found = [[part] for part in both.align([" " + text for text in texts])]
-                found = [parts if text else [] for parts, text in zip(found, texts)]
+                sections = [list(_sections(text)) for text in texts]
+                aligned = iter(both.align([section for parts in sections for section in parts]))
+                found = [[next(aligned) for _ in parts] for parts in sections]
             *values, pair_lists, time_lists = zip(*map(_document, found))
             cuts = pa.array(np.cumsum([0, *map(len, pair_lists)]), pa.int32())
             lists = [pa.ListArray.from_arrays(cuts, np.concatenate(part)) for part in (pair_lists, time_lists)]
