@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from topicflow.streaming import paths
+
 
 def tables_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR (no default)."""
@@ -25,14 +26,23 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="topicflow-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def new_work_folder(monkeypatch, tmp_path_factory):
+    """Every test works in a folder of its own, so that no job continues another test's; a call gives
+    the test one more."""
+
+    def change() -> None:
+        folder = str(tmp_path_factory.mktemp("work"))
+        monkeypatch.setattr(paths, "shared_root", lambda spark: folder)
+
+    change()
+    return change
+
+
 @pytest.fixture(scope="session")
 def sf001() -> str:
     return os.path.join(tables_root(), "sf0.01")

@@ -8,6 +8,7 @@ Restarting with the same checkpoint resumes after the last committed micro-batch
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,18 @@ from topicflow.functions.text import decode_utf8
 from topicflow.functions.timestamps import to_instant
 from topicflow.operators.projection import encode_messages
 from topicflow.sources.topics import TopicSource
+from topicflow.streaming.jobs import capped
 from topicflow.streaming.sinks import KeyedTable, TableSink, TopicSink, start_foreach_batch
 
 # A field of a message: (name in the JSON, output column, type: string, double or timestamp).
 Field = tuple[str, str, str]
 
 
+def _stream(spark: SparkSession, source: TopicSource, checkpoint: str) -> DataFrame:
+    """The source's messages, at most as many in a batch as it says, from a dump as well."""
+    return capped(spark, source, f"{checkpoint}-input/{posixpath.basename(source.path or '')}").read_stream(spark)
+
+
 def _typed(col, kind: str):
     if kind == "timestamp":
         return to_instant(col)
@@ -51,7 +58,7 @@ def list_rows(msgs: DataFrame, fields: Sequence[Field], list_field: str = "paylo
 
 def relay(spark: SparkSession, source: TopicSource, sink: TopicSink, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Copy key and value, as text, from one topic to another."""
-    stream = source.read_stream(spark).select(decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
+    stream = _stream(spark, source, checkpoint).select(decode_utf8("key").alias("key"), decode_utf8("value").alias("value"))
     return sink.start(stream, checkpoint, available_now)
 
 
@@ -59,7 +66,7 @@ def load_flat(
     spark: SparkSession, source: TopicSource, fields: Sequence[Field], sink: TableSink, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Flat JSON messages into a table, one row per message."""
-    return sink.start(flat_rows(source.read_stream(spark), fields), checkpoint, available_now)
+    return sink.start(flat_rows(_stream(spark, source, checkpoint), fields), checkpoint, available_now)
 
 
 def load_list(
@@ -72,7 +79,7 @@ def load_list(
     available_now: bool = False,
 ) -> StreamingQuery:
     """List-envelope messages into a table, one row per list element."""
-    return sink.start(list_rows(source.read_stream(spark), fields, list_field), checkpoint, available_now)
+    return sink.start(list_rows(_stream(spark, source, checkpoint), fields, list_field), checkpoint, available_now)
 
 
 def load_cdc(
@@ -91,23 +98,23 @@ def load_cdc(
     return start_foreach_batch(source.read_stream(spark), upsert, checkpoint, available_now)
 
 
-def _joined(spark: SparkSession, info: TopicSource, status: TopicSource) -> DataFrame:
+def _joined(spark: SparkSession, info: TopicSource, status: TopicSource, checkpoint: str) -> DataFrame:
     from topicflow.plans.info import joined_stream
     from topicflow.streaming.state import disk_backed_state
 
     disk_backed_state(spark)
-    return joined_stream(info.read_stream(spark), status.read_stream(spark))
+    return joined_stream(_stream(spark, info, checkpoint), _stream(spark, status, checkpoint))
 
 
 def join_to_topic(
     spark: SparkSession, info: TopicSource, status: TopicSource, sink: TopicSink, checkpoint: str, key: str = "id", available_now: bool = False
 ) -> StreamingQuery:
     """Device info items joined with statuses, published as JSON messages keyed by ``key``."""
-    return sink.start(encode_messages(_joined(spark, info, status), key), checkpoint, available_now)
+    return sink.start(encode_messages(_joined(spark, info, status, checkpoint), key), checkpoint, available_now)
 
 
 def join_to_table(
     spark: SparkSession, info: TopicSource, status: TopicSource, sink: TableSink, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Device info items joined with statuses, appended to a table."""
-    return sink.start(_joined(spark, info, status), checkpoint, available_now)
+    return sink.start(_joined(spark, info, status, checkpoint), checkpoint, available_now)

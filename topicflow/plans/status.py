@@ -206,12 +206,13 @@ def status_hourly_counts(spark: SparkSession, root: str, max_per_trigger: int |
     """
     import posixpath
 
-    from topicflow.streaming.paths import run_folder
+    from topicflow.streaming.paths import job_folder
     from topicflow.streaming.sinks import BatchAppendTable
     from topicflow.streaming.state import disk_backed_state
 
     disk_backed_state(spark)
-    run = run_folder(spark, "status_hourly_counts")
+    source = topic_source(root, "status_msgs", max_per_trigger=max_per_trigger)
+    run = job_folder(spark, "status_hourly_counts", source)
     increments = BatchAppendTable(posixpath.join(run, "increments"))
     schema = "hour timestamp, status string, device_id string, events long"
     increments.seed(spark.createDataFrame([], schema))
@@ -229,8 +230,7 @@ def status_hourly_counts(spark: SparkSession, root: str, max_per_trigger: int |
     from topicflow.streaming.paths import checkpoint_path
     from topicflow.streaming.sinks import await_all, start_foreach_batch
 
-    source = capped(spark, topic_source(root, "status_msgs", max_per_trigger=max_per_trigger), run)
-    stream = distinct_rows(source.read_stream(spark))
+    stream = distinct_rows(capped(spark, source, run).read_stream(spark))
     await_all([start_foreach_batch(stream, add, checkpoint_path(run, "increments"))])
     return hourly_counts(increments.read(spark, spark.createDataFrame([], schema).schema))
 

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from topicflow.sources.files import data_files, is_folder
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType(), True),
@@ -43,7 +45,8 @@ def read_table(spark: SparkSession, root: str, name: str, *columns: str) -> Data
 class TopicSource:
     """Where and how to read one topic.
 
-    ``path`` selects a dump (a parquet file or a folder of them); otherwise ``bootstrap_servers``
+    ``path`` selects a dump: a parquet file, which is complete, or a folder to which files may be
+    added; otherwise ``bootstrap_servers``
     and ``topic`` select a Kafka topic. ``starting`` is ``"earliest"``, ``"latest"`` or a
     per-partition offset map; a checkpoint, once written, always wins over it.
     ``max_per_trigger`` caps the messages a micro-batch takes (for dumps, see
@@ -85,6 +88,17 @@ class TopicSource:
         opts.update(self.extra)
         return opts
 
+    def identity(self, spark: SparkSession) -> str:
+        """What tells this source from others: a job that reads the same one again can continue.
+
+        A dump in a single file is another source once that file has been replaced.
+        """
+        if self.path is None:
+            return f"{self.bootstrap_servers}/{self.topic}"
+        if is_folder(spark, self.path):
+            return self.path
+        return " ".join([self.path, *(f"{f.getLen()} {f.getModificationTime()}" for f in data_files(spark, self.path))])
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Bounded read of everything currently in the topic."""
         if self.path is not None:
@@ -103,7 +117,7 @@ class TopicSource:
         if not self.fail_on_data_loss:
             reader = reader.option("ignoreMissingFiles", "true")
         base = posixpath.basename(self.path.rstrip("/"))
-        if base.endswith(".parquet"):
+        if base.endswith(".parquet") and not is_folder(spark, self.path):
             # A file source watches folders: watch the dump's folder, keep only this file.
             return reader.option("pathGlobFilter", base).parquet(posixpath.dirname(self.path.rstrip("/")))
         return reader.parquet(self.path)

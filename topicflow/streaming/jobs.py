@@ -1,20 +1,23 @@
 """Runners that execute a transform as a checkpointed streaming job and return its table.
 
-Each runner starts the job from the source's earliest offset in a new run folder, processes all
-available input (``availableNow``: micro-batches until caught up, then stop) and reads the
-committed result back. Restarting a job with the same run folder resumes from its checkpoint.
+Each runner processes all available input (``availableNow``: micro-batches until caught up, then stop)
+and reads the committed result back. A job's checkpoint and table lie in a folder that follows from
+the job, its source and its settings: the first call starts from the earliest offset, and every
+later one continues after the last committed micro-batch, in the same table.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicflow.sources.topics import TopicSource
-from topicflow.streaming.paths import checkpoint_path, run_folder
+from topicflow.sources.files import data_files, exists, open_store
+from topicflow.sources.topics import MESSAGE_SCHEMA, TopicSource
+from topicflow.streaming.paths import checkpoint_path, job_folder
 from topicflow.streaming.sinks import KeyedTable, await_all, start_append, start_foreach_batch
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -27,20 +30,34 @@ def capped(spark: SparkSession, source: TopicSource, run: str) -> TopicSource:
     of at most that many messages, in the order in which they reached the topic over all of its
     partitions, and read one file per trigger. Otherwise the first partition would push a watermark
     to the end of the period, and the messages of all others would count as late.
+
+    Files that were added to the dump since the last call are replayed after the earlier ones. A
+    replay becomes visible as a whole, together with the names of the files that it holds.
     """
     if source.max_per_trigger is None or source.path is None:
         return source
-    staged = posixpath.join(run, "_replay")
-    (
-        source.read(spark)
-        .repartitionByRange("timestamp", "partition", "offset")
-        .sortWithinPartitions("timestamp", "partition", "offset")
-        .write.option("maxRecordsPerFile", source.max_per_trigger)
-        .mode("errorifexists")
-        .parquet(staged)
-    )
-    _date_in_name_order(spark, staged)
-    return replace(source, path=staged, max_per_trigger=1)
+    replays = posixpath.join(run, "_replay")
+    seen = set()
+    if exists(spark, replays):
+        seen = {r.path for r in spark.read.parquet(posixpath.join(replays, "*", "sources")).collect()}
+    new = [f.getPath().toString() for f in data_files(spark, source.path)]
+    new = [path for path in new if path not in seen]
+    if new:
+        part = posixpath.join(run, "_unfinished", uuid.uuid4().hex)
+        (
+            spark.read.schema(MESSAGE_SCHEMA)
+            .parquet(*new)
+            .repartitionByRange("timestamp", "partition", "offset")
+            .sortWithinPartitions("timestamp", "partition", "offset")
+            .write.option("maxRecordsPerFile", source.max_per_trigger)
+            .parquet(posixpath.join(part, "messages"))
+        )
+        _date_in_name_order(spark, posixpath.join(part, "messages"))
+        spark.createDataFrame([(path,) for path in new], "path string").coalesce(1).write.parquet(posixpath.join(part, "sources"))
+        store, finished = open_store(spark, posixpath.join(replays, uuid.uuid4().hex))
+        store.mkdirs(finished.getParent())
+        store.rename(open_store(spark, part)[1], finished)
+    return replace(source, path=posixpath.join(replays, "*", "messages"), max_per_trigger=1)
 
 
 def _date_in_name_order(spark: SparkSession, folder: str) -> None:
@@ -48,9 +65,8 @@ def _date_in_name_order(spark: SparkSession, folder: str) -> None:
 
     A file stream reads the oldest file first, and files written in parallel end in any order.
     """
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = sorted((f for f in store.listStatus(path) if f.isFile()), key=lambda f: f.getPath().getName())
+    store, _ = open_store(spark, folder)
+    files = data_files(spark, folder)
     latest = max((f.getModificationTime() for f in files), default=0)
     for place, file in enumerate(files, 1 - len(files)):
         store.setTimes(file.getPath(), latest + 10 * place, -1)
@@ -63,9 +79,13 @@ def run_append_job(
     transform: Transform,
     partition_by: Sequence[str] = (),
     run: str | None = None,
+    **settings,
 ) -> DataFrame:
-    """Stream ``transform(source)`` into an exactly-once file table; return the table."""
-    run = run or run_folder(spark, job)
+    """Stream ``transform(source)`` into an exactly-once file table; return the table.
+
+    ``settings`` name what else the transform depends on, see ``job_folder``.
+    """
+    run = run or job_folder(spark, job, source, **settings)
     stream = transform(capped(spark, source, run).read_stream(spark))
     out = posixpath.join(run, "table")
     await_all([start_append(stream, out, checkpoint_path(run, "table"), partition_by)])
@@ -84,18 +104,19 @@ def run_upsert_job(
     seed: DataFrame | None = None,
     run: str | None = None,
     base: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Stream ``transform`` of each micro-batch into a keyed table; return its current contents.
 
     ``transform`` runs on each micro-batch as a static DataFrame. ``base`` names an existing
     keyed parquet table that the job merges into in place; ``seed`` instead starts a new table
-    from given rows.
+    from given rows. ``settings`` name what else the transform depends on, see ``job_folder``.
     """
-    run = run or run_folder(spark, job)
+    run = run or job_folder(spark, job, source, **settings)
     raw = capped(spark, source, run).read_stream(spark)
     schema = transform(raw).schema
     table = KeyedTable(posixpath.join(run, "table"), keys, order_by, deleted_col, newest, base)
-    if not _exists(spark, table.path):
+    if not exists(spark, table.path):
         table.seed(seed if seed is not None else spark.createDataFrame([], schema))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -105,13 +126,6 @@ def run_upsert_job(
     return table.read(spark, schema)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through the session's file system client."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def run_batches(
     spark: SparkSession,
     job: str,

@@ -8,12 +8,16 @@ session without it is an error, because a machine-local folder would not survive
 
 from __future__ import annotations
 
+import hashlib
+import json
 import posixpath
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from topicflow.sources.topics import TopicSource
+
 _CONF = "spark.checkpoint.dir"
 
 
@@ -25,14 +29,22 @@ def shared_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CONF} to a shared folder before running jobs on a cluster")
-    root = tempfile.mkdtemp(prefix="topicflow-")
-    spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topicflow-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def job_folder(spark: SparkSession, job: str, *sources: TopicSource, sink: str = "table", **settings) -> str:
+    """The folder of a job's checkpoint and tables, the same whenever it reads these sources into
+    this sink with these settings: a job that is called again finds its progress and continues.
+
+    Only one call may run at a time. To load everything anew, name another sink.
+    """
+    identity = json.dumps([[source.identity(spark) for source in sources], sink, settings], sort_keys=True, default=str)
+    return posixpath.join(shared_root(spark), "topicflow", "jobs", job, hashlib.sha256(identity.encode()).hexdigest()[:20])
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job``: ``<root>/topicflow/<job>/<run id>``."""
+    """A new folder for what one run of ``job`` needs on the way: ``<root>/topicflow/<job>/<run id>``."""
     return posixpath.join(shared_root(spark), "topicflow", job, uuid.uuid4().hex)
 
 
