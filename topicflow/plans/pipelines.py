@@ -85,17 +85,21 @@ def load_list(
 def load_cdc(
     spark: SparkSession,
     source: TopicSource,
-    table: KeyedTable,
+    table: KeyedTable | TableSink,
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Change events into a keyed table: the after-image with the largest log position wins."""
+    """Change events into a keyed table: the after-image with the largest log position wins.
+
+    A ``TableSink`` needs ``keys=["id"]``, ``order_by=["lsn"]``, and ``hidden=["lsn"]`` if its table has
+    no such column.
+    """
     from topicflow.plans.changes import DEVICE_COLUMNS, after_images
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(after_images(batch).where(F.col("id").isNotNull()).select(*DEVICE_COLUMNS, "lsn"), batch_id)
 
-    return start_foreach_batch(source.read_stream(spark), upsert, checkpoint, available_now)
+    return start_foreach_batch(_stream(spark, source, checkpoint), upsert, checkpoint, available_now)
 
 
 def _joined(spark: SparkSession, info: TopicSource, status: TopicSource, checkpoint: str) -> DataFrame:

@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import argparse
 import posixpath
+import re
 from dataclasses import dataclass
 
 import yaml
@@ -32,14 +33,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
+from topicflow.functions.messages import with_parsed
 from topicflow.functions.numbers import to_double
 from topicflow.functions.timestamps import to_instant
 from topicflow.plans.changes import CHANGE_EVENTS_SQL, voltage_sql
 from topicflow.plans.common import TOPIC_TABLES, read_table_df, topic_source
 from topicflow.plans.status import instant_sql
 from topicflow.plans.telemetry import LIST_TELEMETRY_LOAD_SQL
-from topicflow.sources.topics import MESSAGE_SCHEMA
+from topicflow.sources.topics import MESSAGE_SCHEMA, TopicSource
+from topicflow.streaming.jobs import capped, run_append_job
+from topicflow.streaming.paths import checkpoint_path, job_folder
+from topicflow.streaming.sinks import TableSink, await_all, fan_out, print_batch, start_foreach_batch
 
 STEPS = ("select_expr", "from_json", "select_column", "explode_column", "select_columns")
 CONTAINER_TYPES = ("object", "array", "list")
@@ -174,9 +180,7 @@ def apply_spec(df: DataFrame, spec: dict, carry: tuple[str, ...] = ()) -> DataFr
             elif op == "from_json":
                 src = str(step.get("from_value"))
                 _need(df, src, i)
-                # A one-row generator keeps the parse from being copied into later filters.
-                row = F.struct(F.from_json(F.col(src), schema_of(fields)).alias(str(step.get("to_value"))), *kept)
-                df = df.select(F.inline(F.array(row)))
+                df = with_parsed(df, F.col(src), schema_of(fields), str(step.get("to_value")), list(carry))
             elif op == "select_column":
                 path = str(step.get("value"))
                 _need(df, path, i)
@@ -236,79 +240,166 @@ def spec_validation(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(results, "spec_name string, valid boolean, reason string")
 
 
-def _source_table(spec: dict) -> str:
-    topic = (spec.get("source") or {}).get("topic")
-    for table, name in TOPIC_TABLES.items():
-        if name == topic:
-            return table
-    raise SpecError("parse_error", f"no topic table for source topic {topic!r}")
+def _image_paths(spec: dict) -> list[str]:
+    """Dotted paths of the objects that hold leaves, as the last step sees them. Lists have none."""
+    process = spec["process"]
+    last = (process.get("steps") or [{}])[-1]
+    if last.get("operation") != "select_columns":
+        return []
+
+    def walk(fields, path: tuple[str, ...]) -> list[str]:
+        found = []
+        for node in _nodes(fields):
+            kind, below = str(node.get("from_type", "")).lower(), (*path, str(node.get("name")))
+            if kind == "object":
+                children = _children(node)
+                if any(str(c.get("from_type", "")).lower() not in CONTAINER_TYPES for c in children):
+                    found.append(".".join(below))
+                found += walk(children, below)
+        return found
+
+    prefix = str(last.get("value") or "")
+    return walk(process.get("fields"), tuple(prefix.split(".")) if prefix else ())
+
+
+def spec_rows(msgs: DataFrame, spec: dict) -> DataFrame:
+    """The rows that a spec makes of messages.
+
+    Where the fields lie in objects, as a change event's after-image does, a message in which all of
+    these are null gives no row. For a keyed sink, rows without a key are dropped, and ``_seq`` and
+    ``_pos`` (the change's log position and the message's place) come along to break ties.
+    """
+    keys = list((spec.get("sink") or {}).get("keys") or [])
+    carry = ("_seq", "_pos") if keys else ()
+    if keys:
+        lsn = F.get_json_object(F.col("value").cast("string"), "$.payload.source.lsn").try_cast("long")
+        msgs = msgs.withColumns({"_seq": lsn, "_pos": F.struct("partition", "offset")})
+    images = _image_paths(spec)
+    steps = list(spec["process"].get("steps") or [])
+    if images:
+        head, tail = (dict(spec, process=dict(spec["process"], steps=part)) for part in (steps[:-1], steps[-1:]))
+        parsed = apply_spec(msgs, head, carry)
+        rows = apply_spec(parsed.where(" or ".join(f"{path} is not null" for path in images)), tail, carry)
+    else:
+        rows = apply_spec(msgs, spec, carry)
+    for key in keys:
+        rows = rows.where(F.col(key).isNotNull())
+    return rows
+
+
+def spec_source(spec: dict, tables_dir: str | None = None) -> TopicSource | None:
+    """The topic that a spec reads, from its brokers or, given ``tables_dir``, from the topic's dump
+    there (None if there is none)."""
+    source = spec.get("source") or {}
+    topic = source.get("topic")
+    if tables_dir is None:
+        return TopicSource(topic=topic, bootstrap_servers=source.get("bootstrapServers"))
+    tables = [table for table, name in TOPIC_TABLES.items() if name == topic]
+    return topic_source(tables_dir, tables[0]) if tables else None
+
+
+def spec_sink(spec: dict, path: str | None = None) -> TableSink:
+    """The table that a spec writes, over its front-end nodes or, given ``path``, in a folder there.
+
+    A password ``${NAME}`` stands for the environment variable NAME; any other is taken as it is.
+    """
+    sink = spec.get("sink") or {}
+    keys = list(sink.get("keys") or [])
+    order = [*(sink.get("order_by") or []), "_seq", "_pos"] if keys else []
+    table = TableSink(str(sink.get("table")), path=path, keys=keys, order_by=order, hidden=order[-2:])
+    if path is None:
+        password = str(sink.get("password") or "")
+        named = re.fullmatch(r"\$\{(\w+)\}", password)
+        table.fe_nodes, table.user = sink.get("feNodes"), sink.get("user")
+        if named:
+            table.password_env = named[1]
+        elif password:
+            table.extra = {"password": password}
+    return table
 
 
-def _key_parents(spec: dict, keys: list[str]) -> list[str]:
-    """Dotted paths of the objects holding the key leaves, for dropping rows without them."""
-    process = spec["process"]
-    prefix = ""
-    for step in process.get("steps") or []:
-        if step.get("operation") == "select_columns":
-            prefix = str(step.get("value") or "")
-    base = tuple(prefix.split(".")) if prefix else ()
-    parents = []
-    for leaf in leaves(process.get("fields")):
-        if leaf.alias in keys and len(base + leaf.path) > 1:
-            parents.append(".".join(base + leaf.path[:-1]))
-    return parents
+@dataclass
+class SpecRun:
+    """A started spec: its query, and how to read what its table holds."""
+
+    query: StreamingQuery
+    sink: TableSink
+    schema: T.StructType
+
+
+def start_spec(
+    spark: SparkSession, name: str, spec: dict, tables_dir: str | None = None, show_rows: int = 0, available_now: bool = True
+) -> SpecRun:
+    """Start a valid spec as a streaming query.
+
+    Each batch is computed once, written to the spec's table and, with ``show_rows``, printed to the
+    console. The checkpoint lies in a folder that follows from the names of the spec and its table
+    and from the source, so that a later start continues. With ``tables_dir`` the topic is read from
+    its dump there, and the table is written below the shared checkpoint folder.
+    """
+    source = spec_source(spec, tables_dir)
+    run = job_folder(spark, f"spec-{name}", source, sink=str((spec.get("sink") or {}).get("table")))
+    sink = spec_sink(spec, posixpath.join(run, "table") if tables_dir is not None else None)
+    schema = spec_rows(spark.createDataFrame([], MESSAGE_SCHEMA), spec).schema
+    if sink.path:
+        sink.files().seed(spark.createDataFrame([], schema))
+    writers = [sink.write_batch, *([print_batch(name, show_rows)] if show_rows else [])]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = spec_rows(batch, spec)
+        fan_out(writers)(rows, batch_id) if show_rows else sink.write_batch(rows, batch_id)
+
+    stream = capped(spark, source, run).read_stream(spark)
+    return SpecRun(start_foreach_batch(stream, write, checkpoint_path(run, "table"), available_now), sink, schema)
 
 
 def run_spec(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Validate stored spec ``name`` and run it over its source topic; return the sink table.
 
-    The checkpoint lives under a folder derived from the job and sink names. A keyed sink keeps
-    the newest row per key by ``order_by`` with the change's log position as tie-break.
+    A keyed sink keeps the newest row per key by ``order_by``, with the change's log position as
+    tie-break.
     """
-    from topicflow.streaming.jobs import run_append_job, run_upsert_job
-    from topicflow.streaming.paths import run_folder
-
     texts = dict(stored_specs(spark, root))
     if name not in texts:
         raise SpecError("parse_error", f"no stored spec named {name!r}")
     spec = validate(spark, texts[name])
-    sink = spec.get("sink") or {}
-    table = str(sink.get("table") or name)
-    run = posixpath.join(run_folder(spark, f"spec-{name}"), table.replace(".", "_"))
-    source = topic_source(root, _source_table(spec))
-    keys = list(sink.get("keys") or [])
-    if not keys:
-        return run_append_job(spark, f"spec-{name}", source, lambda m: apply_spec(m, spec), run=run)
-
-    order = list(sink.get("order_by") or [])
-    parents = _key_parents(spec, keys)
-
-    def to_rows(m: DataFrame) -> DataFrame:
-        tagged = m.withColumn("_seq", F.get_json_object(F.col("value").cast("string"), "$.payload.source.lsn").try_cast("long"))
-        tagged = tagged.withColumn("_pos", F.struct("partition", "offset"))
-        df = apply_spec_keeping_parents(tagged, spec, parents)
-        for k in keys:
-            df = df.where(F.col(k).isNotNull())
-        return df
+    if spec_source(spec, root) is None:
+        raise SpecError("parse_error", f"no topic table for source topic {spec['source'].get('topic')!r}")
+    run = start_spec(spark, name, spec, root)
+    await_all([run.query])
+    return run.sink.read(spark, run.schema)
 
-    out = run_upsert_job(spark, f"spec-{name}", source, to_rows, keys=keys, order_by=[*order, "_seq", "_pos"], run=run)
-    return out.drop("_seq", "_pos")
 
+def run_all_specs(spark: SparkSession, root: str, show_rows: int = 5) -> DataFrame:
+    """Run every valid stored spec, side by side, and report what each one has loaded.
 
-def apply_spec_keeping_parents(df: DataFrame, spec: dict, parents: list[str]) -> DataFrame:
-    """``apply_spec`` that also drops rows whose key-holding objects are null (no image)."""
-    steps = list(spec["process"].get("steps") or [])
-    flags = [f"_has_{i}" for i in range(len(parents))]
-    last = len(steps) - 1
-    if not parents or steps[last].get("operation") != "select_columns":
-        return apply_spec(df, spec, carry=("_seq", "_pos"))
-    head = dict(spec, process=dict(spec["process"], steps=steps[:last]))
-    before = apply_spec(df, head, carry=("_seq", "_pos"))
-    marked = before.select("*", *[F.col(p).isNotNull().alias(f) for p, f in zip(parents, flags)])
-    for f in flags:
-        marked = marked.where(F.col(f))
-    tail = dict(spec, process=dict(spec["process"], steps=[steps[last]]))
-    return apply_spec(marked.drop(*flags), tail, carry=("_seq", "_pos"))
+    All specs are checked before the first one starts; one that is refused is reported with the
+    reason. Every batch is also printed to the console. When a spec fails, the others are stopped and
+    its error is raised; the next call continues all of them.
+    """
+    specs, report = {}, []
+    for name, text in stored_specs(spark, root):
+        try:
+            specs[name] = validate(spark, text)
+        except SpecError as refused:
+            report.append((name, None, None, None, refused.reason))
+    runs: dict[str, SpecRun] = {}
+    try:
+        for name, spec in specs.items():
+            if spec_source(spec, root) is not None:
+                runs[name] = start_spec(spark, name, spec, root, show_rows)
+    except BaseException:
+        for run in runs.values():
+            run.query.stop()
+        raise
+    await_all([run.query for run in runs.values()])
+    for name, spec in specs.items():
+        # A topic without a dump has no messages.
+        loaded = runs[name].sink.read(spark, runs[name].schema).count() if name in runs else 0
+        report.append((name, (spec.get("source") or {}).get("topic"), (spec.get("sink") or {}).get("table"), loaded, None))
+    return spark.createDataFrame(
+        report, "spec_name string, source_topic string, sink_table string, loaded_rows long, reason string"
+    )
 
 
 def spec_list_load(spark: SparkSession, root: str) -> DataFrame:
@@ -328,11 +419,9 @@ def select_expr(spark: SparkSession, root: str, name: str = "telemetry_readings"
     position rides along so that results can be traced back. The stream is appended to a table
     under a checkpoint, and the table is returned.
     """
-    from topicflow.streaming.jobs import run_append_job
-
     spec = validate(spark, dict(stored_specs(spark, root))[name])
     exprs = [str(s.get("value")) for s in spec["process"]["steps"] if s.get("operation") == "select_expr"]
-    source = topic_source(root, _source_table(spec))
+    source = spec_source(spec, root)
     return run_append_job(spark, f"select_expr-{name}", source, lambda m: m.select("partition", "offset", *[F.expr(e) for e in exprs]))
 
 
@@ -340,10 +429,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Validate and run a stored job spec.")
     parser.add_argument("--tables", required=True, help="folder holding job_specs and the topic dumps")
     parser.add_argument("--spec", required=True, help="spec_name to run")
+    parser.add_argument("--live", action="store_true", help="read and write the systems that the spec names, until stopped")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"spec-{args.spec}").getOrCreate()
-    out = run_spec(spark, args.tables, args.spec)
-    print(f"{args.spec}: {out.count()} rows")
+    if args.live:
+        spec = validate(spark, dict(stored_specs(spark, args.tables))[args.spec])
+        await_all([start_spec(spark, args.spec, spec, show_rows=20, available_now=False).query])
+    else:
+        print(f"{args.spec}: {run_spec(spark, args.tables, args.spec).count()} rows")
 
 
 if __name__ == "__main__":

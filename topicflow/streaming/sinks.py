@@ -9,9 +9,10 @@
 * ``BatchAppendTable``: append-only, one ``batch_id=N`` folder per micro-batch (replay-safe).
 * ``TopicSink``: Kafka when brokers are configured, otherwise a folder of key/value messages.
 * ``TableSink``: an OLAP table through its Spark connector when front-end nodes are configured,
-  otherwise the exactly-once file sink.
+  otherwise files; with ``keys`` the newest row of each key replaces older ones.
 * ``fan_out``: one ``foreachBatch`` that computes each batch once and writes it to every sink.
-* ``tap``: print each micro-batch of a stream to the console for inspection.
+* ``tap`` prints each micro-batch of a stream to the console, ``print_batch`` one that a fan-out
+  has computed already.
 """
 
 from __future__ import annotations
@@ -157,9 +158,14 @@ class TopicSink:
 
 @dataclass
 class TableSink:
-    """Append rows to a table: ``database.table`` through the connector named by ``format`` when
+    """Write rows to a table: ``database.table`` through the connector named by ``format`` when
     ``fe_nodes`` is set, else a parquet folder at ``path``. The password is read from the
-    environment variable named by ``password_env``, never from configuration text."""
+    environment variable named by ``password_env``, never from configuration text.
+
+    With ``keys``, the row that is newest by ``order_by`` stands for its key. Over a connector each
+    micro-batch is reduced so, and the table itself, which must have the same unique key, replaces
+    rows of earlier batches. ``hidden`` columns only serve the order and are not part of the table.
+    """
 
     table: str
     path: str | None = None
@@ -168,6 +174,9 @@ class TableSink:
     password_env: str = "TABLE_SINK_PASSWORD"
     format: str = "doris"
     extra: dict = field(default_factory=dict)
+    keys: Sequence[str] = ()
+    order_by: Sequence[str] = ()
+    hidden: Sequence[str] = ()
 
     def connector_options(self) -> dict[str, str]:
         opts = {"doris.table.identifier": self.table, "doris.fenodes": self.fe_nodes or "", "user": self.user or ""}
@@ -178,6 +187,8 @@ class TableSink:
         return opts
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        if self.keys:
+            return start_foreach_batch(stream, self.write_batch, checkpoint, available_now)
         if self.fe_nodes:
             writer = stream.writeStream.format(self.format).options(**self.connector_options()).option("checkpointLocation", checkpoint)
             if available_now:
@@ -185,11 +196,20 @@ class TableSink:
             return writer.start()
         return start_append(stream, self.path, checkpoint, available_now=available_now)
 
+    def files(self) -> KeyedTable | BatchAppendTable:
+        """The table at ``path`` as batches are written to it."""
+        return KeyedTable(self.path, self.keys, self.order_by) if self.keys else BatchAppendTable(self.path)
+
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         if self.fe_nodes:
-            df.write.format(self.format).options(**self.connector_options()).mode("append").save()
+            rows = latest_by_key(df, self.keys, self.order_by) if self.keys else df
+            rows.drop(*self.hidden).write.format(self.format).options(**self.connector_options()).mode("append").save()
         else:
-            df.write.mode("overwrite").parquet(posixpath.join(self.path, f"batch_id={batch_id}"))
+            self.files().write_batch(df, batch_id)
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The table at ``path``, as written by ``write_batch`` with rows of ``schema``."""
+        return self.files().read(spark, schema).drop(*self.hidden)
 
 
 def tap(stream: DataFrame, name: str | None = None, rows: int = 20) -> StreamingQuery:
@@ -200,6 +220,16 @@ def tap(stream: DataFrame, name: str | None = None, rows: int = 20) -> Streaming
     return writer.start()
 
 
+def print_batch(name: str, rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """A writer that prints the first rows of each batch to the console, for ``fan_out``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        print(f"{name}, batch {batch_id}")
+        batch.show(rows, truncate=False)
+
+    return write
+
+
 def fan_out(writers: Sequence[Callable[[DataFrame, int], None]]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that computes the batch once and hands it to every writer.
 
