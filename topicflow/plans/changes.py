@@ -102,7 +102,7 @@ def cdc_device_state(spark: SparkSession, root: str) -> DataFrame:
 def keyed_events(msgs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Events with a payload and an lsn, keyed by the after id or, for deletes, the before id."""
     ev = change_events(msgs, keep).where(F.col("has_payload") & F.col("lsn").isNotNull())
-    key = F.coalesce(F.col("after").getField("id"), F.col("before").getField("id"))
+    key = F.when(F.col("after").isNull(), F.col("before").getField("id")).otherwise(F.col("after").getField("id"))
     return ev.withColumn("key_id", key).where(F.col("key_id").isNotNull())
 
 
@@ -305,7 +305,7 @@ e AS (
          coalesce(json_extract_string(obj, '$.payload.source.snapshot') = 'true', false) AS snapshot
   FROM o WHERE json_type(json_extract(obj, '$.payload')) = 'OBJECT'
 )
-SELECT *, coalesce(json_extract_string(aft, '$.id'), json_extract_string(bef, '$.id')) AS key_id FROM e
+SELECT *, CASE WHEN aft IS NULL THEN json_extract_string(bef, '$.id') ELSE json_extract_string(aft, '$.id') END AS key_id FROM e
 """
 
 _IMAGE_COLUMNS_SQL = f"""json_extract_string(aft, '$.id') AS id, json_extract_string(aft, '$.device_name') AS device_name,

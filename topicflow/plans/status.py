@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from topicflow.functions.messages import STATUS_SCHEMA, STATUSES, with_parsed
 from topicflow.functions.text import decode_utf8, strip_ws
 from topicflow.functions.timestamps import to_instant
-from topicflow.operators.latest import latest_by_key
 from topicflow.operators.sequence import hot_keys, ordered_scan
 from topicflow.plans.common import messages, staged, topic_source
 
@@ -89,11 +88,6 @@ def device_latest_status(spark: SparkSession, root: str) -> DataFrame:
     ).select("device_id", "status", "event_time")
 
 
-def latest_status(events: DataFrame) -> DataFrame:
-    """Batch form of the keyed table kept by ``device_latest_status``."""
-    return latest_by_key(events, ["device_id"], EVENT_ORDER).select("device_id", "status", "event_time")
-
-
 def _seconds_between(a: Column, b: Column) -> Column:
     return (F.unix_micros(b) - F.unix_micros(a)) / F.lit(1_000_000.0)
 
