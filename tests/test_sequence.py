@@ -23,7 +23,7 @@ def _sorted(df, cols):
 
 @pytest.mark.parametrize("cut_all", [False, True])
 def test_ordered_scan_matches_window(spark, events, cut_all):
-    hot = hot_keys(events, "device_id", share=1e-5) if cut_all else None
+    hot = hot_keys(events, "device_id", "event_time", segment_rows=5) if cut_all else None
     got = ordered_scan(
         events,
         "device_id",
@@ -33,7 +33,6 @@ def test_ordered_scan_matches_window(spark, events, cut_all):
         running={"n": F.lit(1)},
         running_max={"m": F.col("offset")},
         hot=hot,
-        bucket_seconds=3600,
     )
     w = Window.partitionBy("device_id").orderBy(*EVENT_ORDER)
     want = events.select(
@@ -50,15 +49,15 @@ def test_ordered_scan_matches_window(spark, events, cut_all):
 
 def test_hot_keys_are_bounded(events):
     share = 0.05
-    hot = hot_keys(events, "device_id", share=share)
+    hot = hot_keys(events, "device_id", "event_time", share, segment_rows=1)
     assert hot.count() <= 1 / share
 
 
 @pytest.mark.parametrize("cut_all", [False, True])
 def test_ewma_matches_sequential_definition(spark, sf001, cut_all):
     readings = clean_readings(messages(spark, sf001, "telemetry_msgs")).where(F.col("battery_voltage").isNotNull())
-    hot = hot_keys(readings, "id", share=1e-5) if cut_all else None
-    got = ewma(readings, "id", READING_ORDER, "battery_voltage", 0.2, hot=hot, bucket_seconds=1800).toPandas()
+    hot = hot_keys(readings, "id", "event_time", segment_rows=5) if cut_all else None
+    got = ewma(readings, "id", READING_ORDER, "battery_voltage", 0.2, hot=hot).toPandas()
     pdf = readings.toPandas().sort_values(["id", *READING_ORDER])
     expected = {}
     for _, g in pdf.groupby("id"):
@@ -72,7 +71,7 @@ def test_ewma_matches_sequential_definition(spark, sf001, cut_all):
 
 
 def test_a_third_of_all_rows_on_one_key_is_cut_at_default_settings(spark):
-    from topicflow.operators.sequence import _segmented
+    from topicflow.operators.sequence import SEGMENT_ROWS, _segmented
 
     # Made-up rows: one key holds a third of them, spread over about two days of event time.
     n = 300_000
@@ -81,9 +80,10 @@ def test_a_third_of_all_rows_on_one_key_is_cut_at_default_settings(spark):
         F.timestamp_seconds(F.lit(1_772_000_000) + (F.col("id") * 7919) % 172_800).alias("t"),
         F.col("id").alias("seq"),
     )
-    segments = _segmented(df, "k", "t", None, 1e-5, 60).groupBy("k").agg(F.countDistinct("_seg").alias("n"))
-    by_key = {r.k: r.n for r in segments.collect()}
-    assert by_key["hot"] > 1000
+    sizes = _segmented(df, "k", "t", None).groupBy("k", "_seg").count()
+    hot = [r["count"] for r in sizes.where("k = 'hot'").collect()]
+    assert len(hot) >= 20 and min(hot) > SEGMENT_ROWS / 2 and max(hot) < 2 * SEGMENT_ROWS
+    assert sizes.where("k != 'hot'").count() == 1000
     got = ordered_scan(df, "k", ["t", "seq"], prev=["seq"], running={"rank": F.lit(1)})
     w = Window.partitionBy("k").orderBy("t", "seq")
     want = df.select("seq", F.lag("seq").over(w).alias("prev_seq"), F.row_number().over(w).alias("rank"))

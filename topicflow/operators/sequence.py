@@ -5,9 +5,10 @@ or a running total along a device's history. The plain way, a window partitioned
 every event of a device in one task: a gateway sending a third of all messages would then be
 processed by one task. Here each key's history is cut into **segments**:
 
-* keys holding at least ``hot_share`` of the rows (at most ``1 / hot_share`` keys, so the set is
-  small enough to broadcast) are cut into segments of ``bucket_seconds`` of event time;
-* every other key is one segment, which by construction holds less than ``hot_share`` of the rows.
+* keys with many rows that also hold at least ``share`` of all rows (at most ``1 / share`` keys, so
+  the set is small enough to broadcast) are cut into spans of the leading order column, as many as
+  give each about ``segment_rows`` rows;
+* every other key is one segment.
 
 Windows run per (key, segment), so no task holds more than one segment. What crosses a segment
 border is carried by a small table with one or two rows per segment (its first and last row, or
@@ -29,43 +30,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_HOT_SHARE = 1e-5
-DEFAULT_BUCKET_SECONDS = 60
-# Segment width when the leading order column is a number (offsets, log positions).
-DEFAULT_BUCKET_SIZE = 100_000
+# Rows that a segment of a key holds on average: enough to make the table of segments small.
+SEGMENT_ROWS = 4096
 
 _SEG = "_seg"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the non-null-key rows: at most ``1 / share`` rows.
+def _place(df: DataFrame, order: str) -> Column:
+    """The leading order column as a number: microseconds, or an offset or log position as it is."""
+    is_time = isinstance(df.schema[order].dataType, (T.TimestampType, T.TimestampNTZType))
+    return F.unix_micros(F.col(order).cast("timestamp")) if is_time else F.col(order).cast("long")
+
+
+def hot_keys(
+    df: DataFrame, key: str, order: str, share: float = DEFAULT_HOT_SHARE, segment_rows: int = SEGMENT_ROWS
+) -> DataFrame:
+    """Keys to cut, at most ``1 / share`` of them, each with where its first segment starts on the
+    ``order`` column and how wide its segments are.
 
     Counting combines map-side, and the threshold is a scalar subquery, so nothing is collected.
     Any key set gives correct scans; this one only decides where to cut.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    place = _place(df, order)
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(place).alias("_seg_start"), F.max(place).alias("_end")
+    )
     threshold = counts.select((F.sum("_n") * F.lit(share)).alias("_t")).scalar()
-    return counts.where(F.col("_n") >= threshold).select(key)
+    hot = counts.where((F.col("_n") >= threshold) & (F.col("_n") >= 2 * segment_rows) & (F.col("_end") > F.col("_seg_start")))
+    segments = F.floor(F.col("_n") / F.lit(segment_rows))
+    return hot.select(key, "_seg_start", (F.floor((F.col("_end") - F.col("_seg_start")) / segments) + 1).alias("_seg_width"))
 
 
-def _segmented(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    hot: DataFrame | None,
-    hot_share: float,
-    bucket_seconds: int,
-) -> DataFrame:
+def _segmented(df: DataFrame, key: str, order: str, hot: DataFrame | None) -> DataFrame:
     rows = df.where(F.col(key).isNotNull())
-    if hot is None:
-        hot = hot_keys(rows, key, hot_share)
-    marks = F.broadcast(hot.select(F.col(hot.columns[0]).alias("_hot_key")).distinct())
-    flagged = rows.join(marks, F.col(key) == F.col("_hot_key"), "left")
-    if isinstance(df.schema[time_col].dataType, (T.TimestampType, T.TimestampNTZType)):
-        bucket = F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    else:
-        bucket = F.floor(F.col(time_col) / F.lit(DEFAULT_BUCKET_SIZE)).cast("long")
-    seg = F.when(F.col("_hot_key").isNotNull(), F.coalesce(bucket, F.lit(-(2**62)))).otherwise(F.lit(0).cast("long"))
-    return flagged.withColumn(_SEG, seg).drop("_hot_key")
+    hot = hot_keys(rows, key, order) if hot is None else hot
+    flagged = rows.join(F.broadcast(hot.withColumnRenamed(hot.columns[0], "_hot_key")), F.col(key) == F.col("_hot_key"), "left")
+    # Rows without a place come first in their order; other keys have one segment.
+    cut = F.coalesce(F.floor((_place(df, order) - F.col("_seg_start")) / F.col("_seg_width")).cast("long"), F.lit(-(2**62)))
+    seg = F.when(F.col("_hot_key").isNotNull(), cut).otherwise(F.lit(0).cast("long"))
+    return flagged.withColumn(_SEG, seg).drop("_hot_key", "_seg_start", "_seg_width")
 
 
 def ordered_scan(
@@ -78,14 +81,12 @@ def ordered_scan(
     running: Mapping[str, Column] | None = None,
     running_max: Mapping[str, Column] | None = None,
     hot: DataFrame | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Add neighbour and running-total columns along each key's history.
 
     ``order`` lists the columns that order a key's rows; segments are cut on its first column, a
-    timestamp (``bucket_seconds`` wide) or a number (``DEFAULT_BUCKET_SIZE`` wide). For each ``c`` in ``prev`` / ``next`` adds ``prev_<c>`` /
-    ``next_<c>``: the value of the previous / next row of the same key, null at the ends. For each
+    timestamp or a number, as ``hot`` says (by default the ``hot_keys`` of these rows). For each ``c``
+    in ``prev`` / ``next`` adds ``prev_<c>`` / ``next_<c>``: the value of the previous / next row of the same key, null at the ends. For each
     ``name: expr`` in ``running`` adds ``name``: the sum of ``expr`` over the key's rows up to and
     including this one; ``running_max`` likewise adds the running maximum (nulls ignored).
     """
@@ -94,7 +95,7 @@ def ordered_scan(
     order = list(order)
     time_col = order[0]
     rows = df.where(F.col(key).isNotNull())
-    seg = _segmented(rows, key, time_col, hot, hot_share, bucket_seconds)
+    seg = _segmented(rows, key, time_col, hot)
     out_cols = list(df.columns)
 
     w = Window.partitionBy(key, _SEG).orderBy(*order)
@@ -158,8 +159,6 @@ def ewma(
     out: str = "ewma",
     *,
     hot: DataFrame | None = None,
-    hot_share: float = DEFAULT_HOT_SHARE,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Exponentially weighted moving average of ``value`` along each key's history.
 
@@ -171,7 +170,7 @@ def ewma(
     """
     order = list(order)
     decay = 1.0 - alpha
-    seg = _segmented(df.where(F.col(value).isNotNull()), key, order[0], hot, hot_share, bucket_seconds)
+    seg = _segmented(df.where(F.col(value).isNotNull()), key, order[0], hot)
     in_schema = seg.schema
     local_schema = T.StructType(
         list(in_schema.fields)

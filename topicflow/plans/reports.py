@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicflow.operators.joins import asof_latest
-from topicflow.operators.sequence import hot_keys, ordered_scan
+from topicflow.operators.sequence import ordered_scan
 from topicflow.plans.catalog import catalog_latest_device
 from topicflow.plans.changes import CHANGE_EVENTS_SQL, cdc_state_with_deletes, keyed_events
 from topicflow.plans.common import messages, staged, topic_source
@@ -42,7 +42,7 @@ def daily_activity(events: DataFrame, readings: DataFrame) -> DataFrame:
 
     An event's status holds until the device's next event; the last one holds for no time.
     """
-    scanned = ordered_scan(events, "device_id", EVENT_ORDER, next=["event_time"], hot=hot_keys(events, "device_id"))
+    scanned = ordered_scan(events, "device_id", EVENT_ORDER, next=["event_time"])
     faults = scanned.where((F.col("status") == "fault") & F.col("next_event_time").isNotNull())
     parts = [
         events.select("device_id", utc_day("event_time").alias("day"), F.lit(1).alias("event"), (F.col("status") == "fault").cast("int").alias("fault")),

@@ -71,7 +71,7 @@ def status_events(spark: SparkSession, root: str) -> DataFrame:
 def _events_and_hot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Clean status events staged once as a table, and the devices to split when scanning."""
     events = staged(spark, clean_status(messages(spark, root, "status_msgs")), "status_events")
-    return events, hot_keys(events, "device_id")
+    return events, hot_keys(events, "device_id", EVENT_ORDER[0])
 
 
 def device_latest_status(spark: SparkSession, root: str) -> DataFrame:

@@ -106,7 +106,7 @@ def readings_clean(spark: SparkSession, root: str) -> DataFrame:
 def _readings_and_hot(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Clean readings staged once as a table, and the devices to split when scanning."""
     readings = staged(spark, clean_readings(messages(spark, root, "telemetry_msgs")), "readings")
-    return readings, hot_keys(readings, "id")
+    return readings, hot_keys(readings, "id", READING_ORDER[0])
 
 
 def battery_drain_rate(spark: SparkSession, root: str) -> DataFrame:
