@@ -25,10 +25,16 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without an id and those in no recognisable language; name missing languages."""
-    found = identify_languages(docs, learn_languages(docs, F.lit(True)))
-    found = staged(spark, found, "languages")
-    kept = docs.where("doc_id is not null").join(found.where(F.col("lang_pred") == UNDETERMINED), "doc_id", "left_anti")
+    """Drop documents without an id and those in no recognisable language; name missing languages.
+
+    Where no document names its language there is none to learn, so every text with a letter stays.
+    """
+    docs = docs.where("doc_id is not null").select(COLUMNS)
+    tagger = learn_languages(docs, F.lit(True))
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = staged(spark, identify_languages(docs, tagger), "languages")
+    kept = docs.join(found.where(F.col("lang_pred") == UNDETERMINED), "doc_id", "left_anti")
     unnamed = kept.where("lang is null").select("doc_id").distinct().join(found, "doc_id").dropDuplicates(["doc_id"])
     named = kept.join(unnamed.select("doc_id", "lang_pred"), "doc_id", "left")
     return named.withColumn("lang", F.coalesce("lang", "lang_pred")).select(COLUMNS)
