@@ -86,3 +86,9 @@ def test_json_object_check(spark):
     rows = [('{"a": 1}',), ("[1]",), ("{bad",), ("",), ('"x"',), (None,)]
     got = [r.ok for r in spark.createDataFrame(rows, "t string").select(is_json_object("t").alias("ok")).collect()]
     assert got == [True, False, False, False, False, False]
+
+
+def test_white_space_of_any_kind_counts_in_locations(spark):
+    texts = ["Plant 3 / Hall B", "\u2028plant\u1680 3\u0085/ hall\u2003\u2029b\n", "PLANT 3/HALL\u00a0B"]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_location("t").alias("t"))
+    assert {r.t for r in rows.collect()} == {"plant 3 / hall b"}

@@ -39,7 +39,8 @@ def normalize_location(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     t = F.lower(_nfkc(c))
-    t = F.regexp_replace(t, r"\s*/\s*", " / ")
-    t = F.regexp_replace(t, r"\s+", " ")
+    # (?U): white space of any script, not only ASCII.
+    t = F.regexp_replace(t, r"(?U)\s*/\s*", " / ")
+    t = F.regexp_replace(t, r"(?U)\s+", " ")
     t = strip_ws(t)
     return F.when(t != "", t)
