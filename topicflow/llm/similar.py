@@ -13,6 +13,12 @@ A signature says little if it covers only shingles that many documents have. Suc
 out of the parts first; that never adds a difference. A set that then fills no more parts than may
 differ is dealt again with all its shingles, and if that fails as well, every shingle becomes a part.
 Two similar sets meet at the first of these levels where one of them fills enough parts.
+
+Documents with equal sets count as one, named by a hash of the set. Where many sets share a signature,
+those that hold too many shingles alone to be similar to any other leave first. Of the rest, the one with
+fewest such shingles is compared with all: it is nearest to what a group of edited copies has in common,
+so it links most of them. Only sets that are then still apart from it are compared with the others, and
+first by 512 marked bits, of which two sets differ in no more than they differ in shingles.
 """
 
 from __future__ import annotations
@@ -34,8 +40,11 @@ SHINGLE_WORDS = 5
 # steers how selective signatures are, not which pairs are found.
 SAMPLE_DOCUMENTS, COMMON = 20_000, 3
 LEAST_BINS_BITS = 6
-# Signatures compared in one group, on average.
-GROUP_SIGNATURES = 4_000_000
+# Shingles whose signatures are compared in one group, on average.
+GROUP_SHINGLES = 1_500_000
+# With more members than this, a meeting is a crowd: shingles are counted before members are compared.
+CROWD = 8
+MARKS = [f"marks_{n}" for n in range(8)]
 
 
 def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +80,32 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return doc[new], shingles[new]
 
 
+def set_names(doc: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
+    """A hash of each of ``count`` documents' shingle sets. Among ten billion sets, about three pairs
+    share one by chance."""
+    ends = np.searchsorted(doc, np.arange(count + 1))
+    sums = running(mix(shingles + np.uint64(1)))
+    return mix(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
+
+
+def set_marks(doc: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
+    """64 bits for each of ``MARKS`` and document; every shingle turns one bit over."""
+    marks = np.zeros((count, len(MARKS)), np.uint64)
+    column, bit = shingles % np.uint64(len(MARKS)), (shingles >> np.uint64(32)) % np.uint64(64)
+    np.bitwise_xor.at(marks, (doc, column.astype(np.int64)), np.uint64(1) << bit)
+    return marks.view(np.int64)
+
+
+def distinct_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the different sets in a slice, and their shingles as (row of the set, hash)."""
+    doc, shingles = shingle_sets(part)
+    names, first = np.unique(set_names(doc, shingles, len(part.ids)), return_index=True)
+    place = np.full(len(part.ids), -1)
+    place[np.sort(first)] = np.arange(len(first))
+    kept = place[doc] >= 0
+    return names[np.argsort(first)], place[doc[kept]], shingles[kept]
+
+
 def _first(owner: np.ndarray, signature: np.ndarray, weight: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first ``most[owner] + 1`` signatures of each owner, heaviest first."""
     order = np.lexsort((signature, -weight, owner))
@@ -134,37 +169,41 @@ def _common_shingles(docs: DataFrame, total: int) -> np.ndarray:
 
 
 def _meetings(docs: DataFrame, total: int, total_shingles: int) -> DataFrame:
-    """Groups of documents that share a signature (``meeting``, ``doc_id``), equal groups once."""
+    """Groups of sets that share a signature (``meeting``, ``member``), equal groups once."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, total))
-    groups = max(1, total_shingles // GROUP_SIGNATURES)
+    groups = max(1, total_shingles // GROUP_SHINGLES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            doc, signature = signatures(*shingle_sets(part), len(part.ids), common.value)
+            names, row, shingles = distinct_sets(part)
+            row, signature = signatures(row, shingles, len(names), common.value)
             group = (signature >> np.uint64(40)).astype(np.int64) % groups
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(groups + 1))
             low, high = signature.astype("<u4")[order], (signature >> np.uint64(32)).astype(np.uint8)[order]
-            ids = part.ids[doc[order]]
-            rows = [(g, low[a:b].tobytes(), high[a:b].tobytes(), ids[a:b].tobytes()) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            names = names[row[order]]
+            rows = [(g, low[a:b].tobytes(), high[a:b].tobytes(), names[a:b].tobytes()) for g, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
             if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(("group", "low", "high", "ids"), map(list, zip(*rows)))))
+                yield pa.RecordBatch.from_pydict(dict(zip(("group", "low", "high", "names"), map(list, zip(*rows)))))
 
     def meet(table: pa.Table) -> pa.Table:
         read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
         signature = read("low", "<u4").astype(np.uint64) | read("high", np.uint8).astype(np.uint64) << np.uint64(32)
-        order = np.argsort(signature)
-        signature, ids = signature[order], read("ids", np.int64)[order]
+        names = read("names", np.int64)
+        order = np.lexsort((names, signature))
+        signature, names = signature[order], names[order]
+        new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (names[1:] != names[:-1])])
+        signature, names = signature[new], names[new]
         starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
-        sizes = np.diff(np.append(starts, len(ids)))
-        members = np.add.reduceat(mix(ids.view(np.uint64) + np.uint64(FACTOR)), starts)
+        sizes = np.diff(np.append(starts, len(names)))
+        members = np.add.reduceat(mix(names.view(np.uint64) + np.uint64(FACTOR)), starts)
         shared = np.flatnonzero(sizes > 1)
         shared = shared[np.unique(members[shared], return_index=True)[1]]
         rows = np.repeat(starts[shared] - np.cumsum(sizes[shared]) + sizes[shared], sizes[shared]) + np.arange(sizes[shared].sum())
-        return pa.table({"meeting": np.repeat(members[shared], sizes[shared]).view(np.int64), "doc_id": ids[rows]})
+        return pa.table({"meeting": np.repeat(members[shared], sizes[shared]).view(np.int64), "member": names[rows]})
 
-    signed = docs.mapInArrow(sign, "group long, low binary, high binary, ids binary")
-    return signed.groupBy("group").applyInArrow(meet, "meeting long, doc_id long").distinct()
+    signed = docs.mapInArrow(sign, "group long, low binary, high binary, names binary")
+    return signed.groupBy("group").applyInArrow(meet, "meeting long, member long").distinct()
 
 
 def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -183,21 +222,42 @@ def _likely(docs: DataFrame, members: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(marks), "bucket").where(marked).select(docs.columns)
 
 
-def _sets(docs: DataFrame, pairs: DataFrame, column: str, pack: Callable[..., list[bytes]]) -> DataFrame:
-    """``doc_id``, ``size`` and packed ``column`` of the documents in ``pairs``, and of few others.
+def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, column: str, pack: Callable[..., list[bytes]]) -> DataFrame:
+    """``member``, ``size`` and packed ``column`` of the sets in ``pairs``, and of few others."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            names, row, shingles = distinct_sets(part)
+            sizes = np.bincount(row, minlength=len(names))
+            yield pa.RecordBatch.from_pydict({"member": names, "size": sizes, column: pack(row, shingles, sizes)})
+
+    members = pairs.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(sets, "member")
+    found = _likely(docs, members.select("doc_id")).mapInArrow(spread, f"member long, size long, {column} binary")
+    return found.dropDuplicates(["member"])
+
 
-    Of several texts with one id, the one with most shingles counts.
+def _comparable(docs: DataFrame, meetings: DataFrame) -> DataFrame:
+    """``meetings`` with the number of shingles that no other member of a crowd holds (``own``), without
+    the members of crowds that have too many of them.
+
+    Sets of ``a`` and ``b`` shingles are similar if they share ``3 * (a + b) / 7`` or more, and a set can
+    share only what is not its own. No set similar to it has less than 3/4 of its size.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            doc, shingles = shingle_sets(part)
-            sizes = np.bincount(doc, minlength=len(part.ids))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "size": sizes, column: pack(doc, shingles, sizes)})
+            names, row, shingles = distinct_sets(part)
+            yield pa.RecordBatch.from_pydict({"member": names[row], "shingle": shingles.view(np.int64)})
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = _likely(docs, members).mapInArrow(spread, f"doc_id long, size long, {column} binary")
-    return sets.groupBy("doc_id").agg(F.max(F.struct("size", column)).alias("set")).select("doc_id", "set.*")
+    counted = meetings.groupBy("meeting").agg(F.min("size").alias("least"), F.count("*").alias("members"))
+    placed = meetings.join(counted, "meeting")
+    crowds = placed.where(F.col("members") > CROWD)
+    held = _likely(docs, crowds.select("doc_id")).mapInArrow(spread, "member long, shingle long")
+    held = held.groupBy("shingle").agg(F.min("member").alias("member"), F.max("member").alias("last"))
+    own = held.where("member = last").groupBy("member").agg(F.count("*").alias("own"))
+    placed = placed.join(own, "member", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    fits = 28 * (F.col("size") - F.col("own")) >= 12 * F.col("size") + 3 * F.greatest(4 * F.col("least"), 3 * F.col("size"))
+    return placed.where((F.col("members") <= CROWD) | fits).select("meeting", "member", "size", "own")
 
 
 def _sketch(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -226,8 +286,8 @@ def _short(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[byt
     return [short[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
 
 
-def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of ``docs`` whose shingle sets have a similarity of 3/4 or more.
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``sets`` that have a similarity of 3/4 or more.
 
     Sketches rule out most others first: two sets differ in at least as many shingles as their
     sketches do.
@@ -250,74 +310,83 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 kept.append(100 * shared >= 75 * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    def beside(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
         for key, name in (("a", "left"), ("b", "right")):
-            side = sets.select(F.col("doc_id").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
+            side = found.select(F.col("member").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
             pairs = pairs.join(side, key)
         return pairs
 
-    sketched = beside(pairs, _sets(docs, pairs, "sketch", _sketch), "sketch")
+    sketched = beside(pairs, _sets(docs, sets, pairs, "sketch", _sketch), "sketch")
     close = staged(docs.sparkSession, sketched.mapInArrow(near, "a long, b long"), "shingle_close")
-    return beside(close, _sets(docs, close, "shingles", _short), "shingles").mapInArrow(compare, "a long, b long")
+    return beside(close, _sets(docs, sets, close, "shingles", _short), "shingles").mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every document that has an id.
 
     Documents whose shingle sets have a Jaccard similarity of 3/4 or more are linked; a component
     is what links connect, named by its smallest id. A text without words, an empty or null one
-    included, has no shingles and is linked with nothing. Documents that share an id are one node.
+    included, has no shingles and is linked with nothing. Other texts that share an id are linked.
+    Long texts are compared whole. No documents give no rows.
     """
     spark, docs = docs.sparkSession, documents(docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             doc, shingles = shingle_sets(part)
-            sizes = np.bincount(doc, minlength=len(part.ids))
-            starts = np.concatenate([[0], np.cumsum(sizes)])
-            digests = []
-            for salt in (1, 2):
-                sums = running(mix(shingles + np.uint64(salt)))
-                digests.append((sums[starts[1:]] - sums[starts[:-1]]).view(np.int64))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "n_shingles": sizes, "one": digests[0], "two": digests[1]})
-
-    measured = staged(spark, docs.mapInArrow(measure, "doc_id long, n_shingles long, one long, two long"), "shingle_counts")
-    # Equal sets form a class and are compared once, through the smallest id.
-    equal = ["n_shingles", "one", "two"]
-    classes = measured.where("n_shingles > 0").groupBy(equal).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = measured.join(classes.where("copies > 1"), equal).select("doc_id", "first")
-    copies = staged(spark, copies.groupBy("doc_id").agg(F.min("first").alias("first")), "shingle_classes")
+            sizes, names = np.bincount(doc, minlength=len(part.ids)), set_names(doc, shingles, len(part.ids))
+            marks = dict(zip(MARKS, set_marks(doc, shingles, len(part.ids)).T))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.ids, "n_shingles": sizes, "member": names, **marks})
+
+    columns = ", ".join(f"{name} long" for name in ("doc_id", "n_shingles", "member", *MARKS))
+    measured = staged(spark, docs.mapInArrow(measure, columns), "shingle_counts")
+    filled = measured.where("n_shingles > 0")
+    marked = filled.groupBy("member").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.count("*").alias("copies"), *(F.max(m).alias(m) for m in MARKS)
+    )
+    marked = staged(spark, marked, "shingle_sets")
+    sets = marked.drop(*MARKS)
 
     total, total_shingles = measured.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    sizes = measured.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
-    meetings = _meetings(docs, total, total_shingles).join(copies, "doc_id", "left")
-    meetings = meetings.select("meeting", F.coalesce("first", "doc_id").alias("doc_id")).distinct()
-    meetings = staged(spark, meetings.join(sizes, "doc_id"), "shingle_meetings")
-
-    # First compare every member of a meeting with the smallest: that joins groups of copies without
-    # looking at all of their pairs.
-    heads = meetings.groupBy("meeting").agg(F.min(F.struct("doc_id", "size")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    meetings = staged(spark, _meetings(docs, total, total_shingles).join(sets, "member"), "shingle_meetings")
+    meetings = staged(spark, _comparable(docs, meetings), "shingle_comparable")
+
+    # First compare every member of a meeting with the one that has fewest shingles of its own: that
+    # joins groups of copies without looking at all of their pairs.
+    heads = meetings.groupBy("meeting").agg(F.min(F.struct("own", "member", "size")).alias("head"))
     fits = lambda a, b: 3 * F.greatest(a, b) <= 4 * F.least(a, b)
-    pairs = meetings.join(heads, "meeting").where(F.col("doc_id") > F.col("head.doc_id"))
-    pairs = pairs.where(fits(F.col("size"), F.col("head.size"))).select(F.col("head.doc_id").alias("a"), F.col("doc_id").alias("b"))
+    pairs = meetings.join(heads, "meeting").where(F.col("member") != F.col("head.member")).where(fits(F.col("size"), F.col("head.size")))
+    pairs = pairs.select(F.least("member", "head.member").alias("a"), F.greatest("member", "head.member").alias("b"))
     pairs = staged(spark, pairs.distinct(), "shingle_pairs")
 
-    links = staged(spark, _linked(pairs, docs), "shingle_links")
+    same_id = filled.groupBy("doc_id").agg(F.min("member").alias("a"), F.max("member").alias("last")).where("a < last")
+    same_id = filled.join(same_id, "doc_id").where("member != a").select("a", F.col("member").alias("b")).distinct()
+    links = staged(spark, _linked(pairs, docs, sets).union(same_id), "shingle_links")
 
-    # Then compare the members of a meeting that are still apart.
-    groups = connected(links).withColumnRenamed("node", "doc_id")
-    placed = meetings.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = placed.groupBy("meeting").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = staged(spark, placed.join(split.select("meeting"), "meeting"), "shingle_apart")
-    left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in ("doc_id", "size", "component"))) for side in ("a", "b"))
-    rest = left.join(right, "meeting").where("a_doc_id < b_doc_id and a_component != b_component")
-    rest = rest.where(fits(F.col("a_size"), F.col("b_size"))).select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b"))
+    # Then compare the members that are still apart from it with all others.
+    groups = connected(links).withColumnRenamed("node", "member")
+    placed = meetings.join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    main = placed.groupBy("meeting").agg(
+        F.min_by("component", F.struct("own", "member")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    apart = placed.join(main.where("low < high"), "meeting").select("meeting", "member", "size", "component", "main")
+    apart = staged(spark, apart.join(marked.select("member", *MARKS), "member"), "shingle_apart")
+    left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "meeting")) for side in ("a", "b"))
+    differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
+    once = (F.col("b_component") == F.col("b_main")) | (F.col("a_member") < F.col("b_member"))
+    rest = left.where("a_component != a_main").join(right, "meeting").where("a_component != b_component").where(once)
+    rest = rest.where(fits(F.col("a_size"), F.col("b_size")) & (7 * differ <= F.col("a_size") + F.col("b_size")))
+    rest = rest.select(F.least("a_member", "b_member").alias("a"), F.greatest("a_member", "b_member").alias("b"))
     rest = staged(spark, rest.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle_rest")
-    links = links.union(_linked(rest, docs))
-
-    groups = connected(links).select(F.col("node").alias("first"), "component")
-    named = measured.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("first", F.coalesce("first", "doc_id"))
-    return named.join(groups, "first", "left").select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+    links = links.union(_linked(rest, docs, sets))
+
+    groups = sets.join(connected(links).withColumnRenamed("node", "member"), "member", "left")
+    groups = groups.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "member"))
+    groups = staged(spark, groups.select("member", "doc_id", "component"), "shingle_groups")
+    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = groups.join(smallest, "component").select("member", "component_id")
+    found = measured.withColumn("member", F.when(F.col("n_shingles") > 0, F.col("member"))).join(named, "member", "left")
+    return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
