@@ -25,7 +25,8 @@ def compared(spark, monkeypatch, texts: list[str]) -> tuple[int, dict[int, int]]
     with monkeypatch.context() as patched:
         patched.setattr(similar, "staged", counted)
         docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
-        return sum(pairs), {r.doc_id: r.component_id for r in similar.near_duplicates(docs).collect()}
+        components = {r.doc_id: r.component_id for r in similar.near_duplicates(docs).collect()}
+        return sum(pairs), components
 
 
 @pytest.mark.parametrize("shared", [60, 80])
@@ -63,3 +64,19 @@ def test_different_texts_of_one_id_keep_all_links(spark):
     rows = [(1, one), (2, one + " more"), (3, two), (2, two + " more"), (4, ""), (4, None), (None, one)]
     found = similar.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, found.select("doc_id", "component_id").collect())) == [(1, 1), (2, 1), (2, 1), (3, 1), (4, 4), (4, 4)]
+
+
+def test_copies_too_far_from_the_original_are_not_compared_with_all_others(spark, monkeypatch):
+    """Half of the copies are edited in one place, the others in just too many to be similar to any."""
+    random = np.random.default_rng(5)
+    texts = [" ".join(word(n) for n in range(1000))]
+    for t in range(1, 100):
+        words = [word(n) for n in range(1000)]
+        for place in random.permutation(np.arange(35, 995, 10))[: 1 if t % 2 else 26]:
+            words[place] = word(t, place)
+        if t % 2 == 0:  # edits that all of these copies have, so that none stands alone with them
+            words[5], words[15], words[25] = "five", "fifteen", "twentyfive"
+        texts.append(" ".join(words))
+    pairs, components = compared(spark, monkeypatch, texts)
+    assert components == {t: t if t and t % 2 == 0 else 0 for t in range(100)}
+    assert 0 < pairs < 49 * 50  # as many as there are pairs of a far and a near copy

@@ -17,8 +17,10 @@ Two similar sets meet at the first of these levels where one of them fills enoug
 Documents with equal sets count as one, named by a hash of the set. Where many sets share a signature,
 those that hold too many shingles alone to be similar to any other leave first. Of the rest, the one with
 fewest such shingles is compared with all: it is nearest to what a group of edited copies has in common,
-so it links most of them. Only sets that are then still apart from it are compared with the others, and
-first by 512 marked bits, of which two sets differ in no more than they differ in shingles.
+so it links most of them. Only sets that are then still apart from it are compared with the others, unless
+what both share with it rules them out: two sets have in common no more than one of them shares with it,
+and what the other holds beyond it, but not alone. Of 512 marked bits, two sets also differ in no more than
+they differ in shingles.
 """
 
 from __future__ import annotations
@@ -237,8 +239,8 @@ def _sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, column: str, pack:
 
 
 def _comparable(docs: DataFrame, meetings: DataFrame) -> DataFrame:
-    """``meetings`` with the number of shingles that no other member of a crowd holds (``own``), without
-    the members of crowds that have too many of them.
+    """``meetings`` with the number of shingles that no other member of a crowd holds (``own``) and whether
+    the meeting is a ``crowd``, without the members of crowds that have too many of them.
 
     Sets of ``a`` and ``b`` shingles are similar if they share ``3 * (a + b) / 7`` or more, and a set can
     share only what is not its own. No set similar to it has less than 3/4 of its size.
@@ -257,7 +259,8 @@ def _comparable(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     own = held.where("member = last").groupBy("member").agg(F.count("*").alias("own"))
     placed = placed.join(own, "member", "left").withColumn("own", F.coalesce("own", F.lit(0)))
     fits = 28 * (F.col("size") - F.col("own")) >= 12 * F.col("size") + 3 * F.greatest(4 * F.col("least"), 3 * F.col("size"))
-    return placed.where((F.col("members") <= CROWD) | fits).select("meeting", "member", "size", "own")
+    placed = placed.where((F.col("members") <= CROWD) | fits)
+    return placed.select("meeting", "member", "size", "own", (F.col("members") > CROWD).alias("crowd"))
 
 
 def _sketch(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -286,11 +289,12 @@ def _short(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[byt
     return [short[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of ``sets`` that have a similarity of 3/4 or more.
+def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of ``sets``, how many shingles they share (``least`` and ``most``), and
+    whether their similarity is 3/4 or more (``linked``).
 
     Sketches rule out most others first: two sets differ in at least as many shingles as their
-    sketches do.
+    sketches do. Only of the pairs that are left the shared shingles are counted.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,17 +302,19 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
             sketches = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())
             differ = np.array([_differences(*pair) for pair in sketches], np.int64)
             sizes = batch.column("left_size").to_numpy() + batch.column("right_size").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(7 * differ <= sizes))
+            yield batch.select(["a", "b"]).append_column("most", pa.array((sizes - differ) // 2)).append_column("close", pa.array(7 * differ <= sizes))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
+            counts, linked = [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 short = np.frombuffer(left.as_py() + right.as_py(), np.uint8).reshape(-1, 5)
                 both = np.sort(np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel())
                 shared = np.count_nonzero(both[1:] == both[:-1])
-                kept.append(100 * shared >= 75 * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+                counts.append(shared)
+                linked.append(100 * shared >= 75 * (len(both) - shared))
+            counts = pa.array(counts, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), counts, counts, pa.array(linked, pa.bool_())], ["a", "b", "least", "most", "linked"])
 
     def beside(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
         for key, name in (("a", "left"), ("b", "right")):
@@ -317,8 +323,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
         return pairs
 
     sketched = beside(pairs, _sets(docs, sets, pairs, "sketch", _sketch), "sketch")
-    close = staged(docs.sparkSession, sketched.mapInArrow(near, "a long, b long"), "shingle_close")
-    return beside(close, _sets(docs, sets, close, "shingles", _short), "shingles").mapInArrow(compare, "a long, b long")
+    sketched = staged(docs.sparkSession, sketched.mapInArrow(near, "a long, b long, most long, close boolean"), "shingle_close")
+    close = sketched.where("close").select("a", "b")
+    counted = beside(close, _sets(docs, sets, close, "shingles", _short), "shingles")
+    counted = counted.mapInArrow(compare, "a long, b long, least long, most long, linked boolean")
+    return counted.union(sketched.where("not close").select("a", "b", F.lit(0).cast("long"), "most", F.lit(False)))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -361,24 +370,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     same_id = filled.groupBy("doc_id").agg(F.min("member").alias("a"), F.max("member").alias("last")).where("a < last")
     same_id = filled.join(same_id, "doc_id").where("member != a").select("a", F.col("member").alias("b")).distinct()
-    links = staged(spark, _linked(pairs, docs, sets).union(same_id), "shingle_links")
+    compared = staged(spark, _compared(pairs, docs, sets), "shingle_links")
+    links = compared.where("linked").select("a", "b").union(same_id)
 
     # Then compare the members that are still apart from it with all others.
     groups = connected(links).withColumnRenamed("node", "member")
     placed = meetings.join(groups, "member", "left").withColumn("component", F.coalesce("component", "member"))
     main = placed.groupBy("meeting").agg(
-        F.min_by("component", F.struct("own", "member")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.min_by("component", F.struct("own", "member")).alias("main"),
+        F.min(F.struct("own", "member")).getField("member").alias("head"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
     )
-    apart = placed.join(main.where("low < high"), "meeting").select("meeting", "member", "size", "component", "main")
+    apart = placed.join(main.where("low < high"), "meeting").where("member != head")
+    apart = apart.withColumns({"a": F.least("member", "head"), "b": F.greatest("member", "head")}).join(compared, ["a", "b"], "left")
+    # What a set may share with the head, and what it may share with others of the crowd beyond that.
+    beyond = F.col("size") - F.coalesce("least", F.lit(0)) - F.when(F.col("crowd"), F.col("own")).otherwise(0)
+    apart = apart.select("meeting", "member", "size", "component", "main", F.coalesce("most", "size").alias("most"), beyond.alias("beyond"))
     apart = staged(spark, apart.join(marked.select("member", *MARKS), "member"), "shingle_apart")
     left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "meeting")) for side in ("a", "b"))
     differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
     once = (F.col("b_component") == F.col("b_main")) | (F.col("a_member") < F.col("b_member"))
     rest = left.where("a_component != a_main").join(right, "meeting").where("a_component != b_component").where(once)
+    share = F.least(F.col("a_most") + F.col("b_beyond"), F.col("b_most") + F.col("a_beyond"))
+    rest = rest.where(7 * share >= 3 * (F.col("a_size") + F.col("b_size")))
     rest = rest.where(fits(F.col("a_size"), F.col("b_size")) & (7 * differ <= F.col("a_size") + F.col("b_size")))
     rest = rest.select(F.least("a_member", "b_member").alias("a"), F.greatest("a_member", "b_member").alias("b"))
     rest = staged(spark, rest.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle_rest")
-    links = links.union(_linked(rest, docs, sets))
+    links = links.union(_compared(rest, docs, sets).where("linked").select("a", "b"))
 
     groups = sets.join(connected(links).withColumnRenamed("node", "member"), "member", "left")
     groups = groups.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "member"))
