@@ -29,7 +29,7 @@ LENGTH, ANCHOR = 100, 32
 # Bytes before an anchor that a string with this anchor can reach.
 BEFORE = LENGTH - ANCHOR
 # Text whose anchors, and bytes of surroundings, that one group gets on average.
-GROUP_TEXT, GROUP_BYTES = 32 << 20, 3 << 20
+GROUP_TEXT, GROUP_BYTES = 16 << 20, 1 << 20
 END = 255  # never a byte of UTF-8
 # What tells documents apart: the id, and a hash of the text for rows that share one.
 DOCUMENT = ["doc_id", "text_key"]
@@ -244,10 +244,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         several = first[known | np.append(known[1:], False)[: len(known)]]
         order = several[np.argsort(number[several], kind="stable")]
         cuts = np.flatnonzero(np.concatenate([[True], np.diff(number[order]) != 0])) if len(order) else []
-        wanted = np.stack([anchor.view(np.int64), at, left, right], axis=1)
+        wanted = np.stack([x[order] for x in (anchor.view(np.int64), at, left, right)], axis=1)
         rows = [(int(ids[named[n]]), int(keys[named[n]]), x, None) for n, x in spans.items()]
         rows += [x + (None,) for x in zip(*(table[c].to_pylist() for c in ("span_id", "span_key", "spans"))) if x[2] is not None]
-        rows += [(int(ids[order[a]]), int(keys[order[a]]), None, wanted[order[a:b]].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])]
+        rows += [(int(ids[order[a]]), int(keys[order[a]]), None, wanted[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(order)])]
         columns = zip(*rows) if rows else [[]] * 4
         kinds = pa.int64(), pa.int64(), pa.binary(), pa.binary()
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*DOCUMENT, "spans", "open"])
