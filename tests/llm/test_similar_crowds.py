@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from topicflow.llm import similar
 
@@ -29,6 +30,18 @@ def compared(spark, monkeypatch, texts: list[str]) -> tuple[int, dict[int, int]]
         return sum(pairs), components
 
 
+def all_pairs(texts: list[str]) -> dict[int, int]:
+    """Each text's component, by comparing all pairs."""
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    return dict(enumerate(component))
+
+
 @pytest.mark.parametrize("shared", [60, 80])
 def test_pairs_do_not_grow_with_the_square_of_texts_that_share_a_passage(spark, monkeypatch, shared):
     passage = [word(n) for n in range(shared)]
@@ -47,15 +60,8 @@ def test_edited_copies_of_a_text_are_grouped_without_all_pairs(spark, monkeypatc
         for place in random.choice(140, t % 6, replace=False):
             words[place] = word(t, place)
         texts.append(" ".join(words))
-    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
-    component = list(range(len(sets)))
-    for a in range(len(sets)):
-        for b in range(a):
-            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                low, high = sorted((component[a], component[b]))
-                component = [low if c == high else c for c in component]
     pairs, found = compared(spark, monkeypatch, texts)
-    assert found == dict(enumerate(component))
+    assert found == all_pairs(texts)
     assert pairs < len(texts) * 6
 
 
@@ -80,3 +86,31 @@ def test_copies_too_far_from_the_original_are_not_compared_with_all_others(spark
     pairs, components = compared(spark, monkeypatch, texts)
     assert components == {t: t if t and t % 2 == 0 else 0 for t in range(100)}
     assert 0 < pairs < 49 * 50  # as many as there are pairs of a far and a near copy
+
+
+def test_far_copies_meet_only_those_that_share_their_edits(spark, monkeypatch):
+    """Some of the far copies are similar to a near one, but only through an edit that both have."""
+    random = np.random.default_rng(7)
+    texts = [" ".join(word(n) for n in range(400))]
+    for t in range(1, 160):
+        words = [word(n) for n in range(400)]
+        for place in random.choice(np.arange(5, 395, 10), 12 if t % 2 else 1 + t % 3, replace=False):
+            words[place] = word(place, random.integers(12))
+        texts.append(" ".join(words[: 400 - t % 4]))
+    met, stage = [], similar.staged
+
+    def counted(spark, df, job):
+        kept = stage(spark, df, job)
+        if {"meeting", "main", similar.MARKS[0]} <= set(kept.columns):
+            far = kept.where("component != main").groupBy("meeting").count()
+            met.append(kept.join(far, "meeting").agg(F.sum("count")).first()[0])
+        return kept
+
+    monkeypatch.setattr(similar, "staged", counted)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar.near_duplicates(docs).collect()}
+    expected = all_pairs(texts)
+    assert found == expected
+    assert 0 < sum(c == 0 for t, c in expected.items() if t % 2) < 80
+    # In their meetings, which overlap, the far copies would meet all others about twenty times.
+    assert len(met) == 1 and 0 < met[0] < 8 * 80 * 160

@@ -21,6 +21,11 @@ so it links most of them. Only sets that are then still apart from it are compar
 what both share with it rules them out: two sets have in common no more than one of them shares with it,
 and what the other holds beyond it, but not alone. Of 512 marked bits, two sets also differ in no more than
 they differ in shingles.
+
+In a crowd even these are too many to look at in pairs. A set that is not similar to the crowd's first has
+too little in common with it to be similar to another of at least its size by that alone: both must also
+hold a shingle that the first has not. So the crowd splits into the holders of each such shingle, and only
+they are looked at in pairs, besides the few sets small enough to do without.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topicflow.llm.components import connected
@@ -46,6 +51,8 @@ LEAST_BINS_BITS = 6
 GROUP_SHINGLES = 1_500_000
 # With more members than this, a meeting is a crowd: shingles are counted before members are compared.
 CROWD = 8
+# Pairs of sets whose shingles leave Python in one batch.
+PAIRS_AT_ONCE = 256
 MARKS = [f"marks_{n}" for n in range(8)]
 
 
@@ -289,6 +296,19 @@ def _short(doc: np.ndarray, shingles: np.ndarray, sizes: np.ndarray) -> list[byt
     return [short[a:b].tobytes() for a, b in zip(ends - sizes, ends)]
 
 
+def _beside(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with ``column`` of ``found`` as ``left`` (of ``a``) and ``right`` (of ``b``), and both sizes."""
+    for key, name in (("a", "left"), ("b", "right")):
+        side = found.select(F.col("member").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
+        pairs = pairs.join(side, key)
+    return pairs
+
+
+def _unpack(short: bytes) -> np.ndarray:
+    """Shingles that ``_short`` packed."""
+    return np.pad(np.frombuffer(short, np.uint8).reshape(-1, 5), ((0, 0), (0, 3))).view("<u8").ravel()
+
+
 def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of ``sets``, how many shingles they share (``least`` and ``most``), and
     whether their similarity is 3/4 or more (``linked``).
@@ -308,28 +328,64 @@ def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             counts, linked = [], []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                short = np.frombuffer(left.as_py() + right.as_py(), np.uint8).reshape(-1, 5)
-                both = np.sort(np.pad(short, ((0, 0), (0, 3))).view("<u8").ravel())
+                both = np.sort(_unpack(left.as_py() + right.as_py()))
                 shared = np.count_nonzero(both[1:] == both[:-1])
                 counts.append(shared)
                 linked.append(100 * shared >= 75 * (len(both) - shared))
             counts = pa.array(counts, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), counts, counts, pa.array(linked, pa.bool_())], ["a", "b", "least", "most", "linked"])
 
-    def beside(pairs: DataFrame, found: DataFrame, column: str) -> DataFrame:
-        for key, name in (("a", "left"), ("b", "right")):
-            side = found.select(F.col("member").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
-            pairs = pairs.join(side, key)
-        return pairs
-
-    sketched = beside(pairs, _sets(docs, sets, pairs, "sketch", _sketch), "sketch")
+    sketched = _beside(pairs, _sets(docs, sets, pairs, "sketch", _sketch), "sketch")
     sketched = staged(docs.sparkSession, sketched.mapInArrow(near, "a long, b long, most long, close boolean"), "shingle_close")
     close = sketched.where("close").select("a", "b")
-    counted = beside(close, _sets(docs, sets, close, "shingles", _short), "shingles")
+    counted = _beside(close, _sets(docs, sets, close, "shingles", _short), "shingles")
     counted = counted.mapInArrow(compare, "a long, b long, least long, most long, linked boolean")
     return counted.union(sketched.where("not close").select("a", "b", F.lit(0).cast("long"), "most", F.lit(False)))
 
 
+def _split(crowds: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Smaller meetings for the members of ``crowds``, such that similar sets of different components still meet.
+
+    ``crowds`` has each ``member`` once for its ``head``, with the most shingles that both may share. A
+    member apart from the head shares less than 3/7 of both sizes with it. So two similar sets, one of
+    them apart, have at least ``need`` shingles in common that the head lacks, or one is small. As many
+    but one of the most frequent such shingles can be left out of each set, in an order that all share.
+    """
+
+    def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), PAIRS_AT_ONCE):
+                part = batch.slice(start, PAIRS_AT_ONCE)
+                sides = zip(part.column("left"), part.column("right"))
+                extra = [np.setdiff1d(_unpack(b.as_py()), _unpack(a.as_py())).astype(np.int64) for a, b in sides]
+                rows = np.repeat(np.arange(len(part)), [len(x) for x in extra])
+                head, member = (part.column(c).to_numpy()[rows] for c in ("a", "b"))
+                yield pa.RecordBatch.from_pydict({"head": head, "member": member, "shingle": np.concatenate(extra)})
+
+    apart = F.col("component") != F.col("main")
+    spare = 7 * F.col("most") - 3 * F.col("size")  # three times the size of the largest set similar by ``most`` alone
+    bounds = crowds.groupBy("head").agg(F.min("size").alias("least"), F.max(F.when(apart, spare)).alias("reach"))
+    crowds = crowds.join(bounds, "head")
+    small = crowds.where((spare >= 3 * F.col("least")) & (apart | (3 * F.col("size") <= F.col("reach"))))
+    # Those that hold one of these shingles both meet again below.
+    small = small.withColumn("meeting", F.col("head")).withColumn("beyond", F.lit(0).cast("long"))
+
+    pairs = crowds.select(F.col("head").alias("a"), F.col("member").alias("b"))
+    held = _beside(pairs, _sets(docs, sets, pairs, "shingles", _short), "shingles")
+    held = staged(docs.sparkSession, held.mapInArrow(lacking, "head long, member long, shingle long"), "shingle_beyond")
+    need = F.greatest(F.lit(1), F.ceil((3 * (F.col("size") + F.col("least"))) / 7) - F.col("most"))
+    held = held.join(crowds.select("head", "member", "component", need.alias("need")), ["head", "member"])
+    holders = held.groupBy("head", "shingle").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("member")).alias("members"), (F.min("component") < F.max("component")).alias("mixed")
+    )
+    # Shingles with equal holders, such as those around one edited word, count as one that weighs more.
+    alike = holders.where("mixed").groupBy("head", "members", "holders").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    frequent = Window.partitionBy("head", "member").orderBy(F.desc("holders"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    held = held.join(alike, ["head", "shingle"]).withColumn("so_far", F.sum("weight").over(frequent)).where("so_far >= need")
+    met = held.select("head", "member", F.xxhash64("head", "shingle").alias("meeting"))
+    return crowds.drop("meeting").join(met, ["head", "member"]).unionByName(small)
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document that has an id.
 
@@ -379,6 +435,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     main = placed.groupBy("meeting").agg(
         F.min_by("component", F.struct("own", "member")).alias("main"),
         F.min(F.struct("own", "member")).getField("member").alias("head"),
+        F.min_by("size", F.struct("own", "member")).alias("head_size"),
         F.min("component").alias("low"),
         F.max("component").alias("high"),
     )
@@ -386,8 +443,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = apart.withColumns({"a": F.least("member", "head"), "b": F.greatest("member", "head")}).join(compared, ["a", "b"], "left")
     # What a set may share with the head, and what it may share with others of the crowd beyond that.
     beyond = F.col("size") - F.coalesce("least", F.lit(0)) - F.when(F.col("crowd"), F.col("own")).otherwise(0)
-    apart = apart.select("meeting", "member", "size", "component", "main", F.coalesce("most", "size").alias("most"), beyond.alias("beyond"))
-    apart = staged(spark, apart.join(marked.select("member", *MARKS), "member"), "shingle_apart")
+    most = F.coalesce("most", F.least("size", "head_size")).alias("most")
+    apart = staged(spark, apart.select("meeting", "head", "crowd", "member", "size", "component", "main", most, beyond.alias("beyond")), "shingle_apart")
+    # A set may be in a crowd and in small meetings of one head; whatever it is in, its bounds hold.
+    crowds = apart.where("crowd").dropDuplicates(["head", "member"])
+    columns = ["meeting", "member", "size", "component", "main", "most", "beyond"]
+    apart = apart.where("not crowd").select(columns).union(_split(crowds, docs, sets).select(columns))
+    apart = staged(spark, apart.join(marked.select("member", *MARKS), "member"), "shingle_split")
     left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "meeting")) for side in ("a", "b"))
     differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
     once = (F.col("b_component") == F.col("b_main")) | (F.col("a_member") < F.col("b_member"))
