@@ -114,3 +114,27 @@ def test_far_copies_meet_only_those_that_share_their_edits(spark, monkeypatch):
     assert 0 < sum(c == 0 for t, c in expected.items() if t % 2) < 80
     # In their meetings, which overlap, the far copies would meet all others about twenty times.
     assert len(met) == 1 and 0 < met[0] < 8 * 80 * 160
+
+
+def test_each_copy_of_a_text_is_held_against_one_other(spark, monkeypatch):
+    """Copies edited in different places meet in many crowds, each of which could have its own first member."""
+    random = np.random.default_rng(11)
+    texts = [" ".join(word(n) for n in range(400))]
+    for t in range(1, 150):
+        words = [word(n) for n in range(400)]
+        for place in random.choice(np.arange(5, 395, 10), 3 + t % 5 if t % 8 else 12, replace=False):
+            words[place] = word(place, random.integers(12))
+        texts.append(" ".join(words))
+    held, stage = [], similar.staged
+
+    def counted(spark, df, job):
+        kept = stage(spark, df, job)
+        if job == "shingle_beyond":
+            held.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(similar, "staged", counted)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar.near_duplicates(docs).collect()}
+    assert found == all_pairs(texts)
+    assert len(held) == 1 and 0 < held[0] < 2 * len(texts)

@@ -22,10 +22,11 @@ what both share with it rules them out: two sets have in common no more than one
 and what the other holds beyond it, but not alone. Of 512 marked bits, two sets also differ in no more than
 they differ in shingles.
 
-In a crowd even these are too many to look at in pairs. A set that is not similar to the crowd's first has
-too little in common with it to be similar to another of at least its size by that alone: both must also
-hold a shingle that the first has not. So the crowd splits into the holders of each such shingle, and only
-they are looked at in pairs, besides the few sets small enough to do without.
+In a crowd even these are too many to look at in pairs. All crowds around one component take one of their
+first sets for all, so that a set is held against it once, however many crowds it is in. A set that is not
+similar to that first one has too little in common with it to be similar to another of at least its size by
+that alone: both must also hold a shingle that the first has not. So the crowd splits into the holders of
+each such shingle, and only they are looked at in pairs, besides the few sets small enough to do without.
 """
 
 from __future__ import annotations
@@ -343,14 +344,16 @@ def _compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return counted.union(sketched.where("not close").select("a", "b", F.lit(0).cast("long"), "most", F.lit(False)))
 
 
-def _split(crowds: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Smaller meetings for the members of ``crowds``, such that similar sets of different components still meet.
+def _central(crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """One ``head`` for all crowds of a ``main`` component, with its ``head_size``: the one that most members met."""
+    met = crowds.groupBy("main", "head").agg(F.count("*").alias("met"))
+    central = met.groupBy("main").agg(F.max_by("head", F.struct("met", "head")).alias("head"))
+    return central.join(sets.select(F.col("member").alias("head"), F.col("size").alias("head_size")), "head")
 
-    ``crowds`` has each ``member`` once for its ``head``, with the most shingles that both may share. A
-    member apart from the head shares less than 3/7 of both sizes with it. So two similar sets, one of
-    them apart, have at least ``need`` shingles in common that the head lacks, or one is small. As many
-    but one of the most frequent such shingles can be left out of each set, in an order that all share.
-    """
+
+def _past_head(crowds: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``crowds`` with how many shingles ``member`` and ``head`` share (``most``), and the others of the member
+    (``shingles``)."""
 
     def lacking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -358,23 +361,44 @@ def _split(crowds: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                 part = batch.slice(start, PAIRS_AT_ONCE)
                 sides = zip(part.column("left"), part.column("right"))
                 extra = [np.setdiff1d(_unpack(b.as_py()), _unpack(a.as_py())).astype(np.int64) for a, b in sides]
-                rows = np.repeat(np.arange(len(part)), [len(x) for x in extra])
-                head, member = (part.column(c).to_numpy()[rows] for c in ("a", "b"))
-                yield pa.RecordBatch.from_pydict({"head": head, "member": member, "shingle": np.concatenate(extra)})
+                counts = np.array([len(x) for x in extra])
+                ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+                most = part.column("right_size").to_numpy() - counts
+                shingles = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(extra)))
+                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(most), shingles], ["head", "member", "most", "shingles"])
 
+    pairs = crowds.select(F.col("head").alias("a"), F.col("member").alias("b"))
+    held = _beside(pairs, _sets(docs, sets, pairs, "shingles", _short), "shingles")
+    held = held.mapInArrow(lacking, "head long, member long, most long, shingles array<long>")
+    return crowds.join(held, ["head", "member"])
+
+
+def _split(crowds: DataFrame) -> DataFrame:
+    """Smaller meetings for the members of ``crowds``, such that similar sets of different components still meet.
+
+    ``crowds`` has each ``member`` once for its ``head``, with the number of shingles that both share. A
+    member apart from the head shares less than 3/7 of both sizes with it. So two similar sets, one of
+    them apart, have at least ``need`` shingles in common that the head lacks, or one is small. As many
+    but one of the most frequent such shingles can be left out of each set, in an order that all share.
+
+    That takes a row for every such shingle. Where pairs with the members apart are no more than these, all
+    members meet at once.
+    """
     apart = F.col("component") != F.col("main")
     spare = 7 * F.col("most") - 3 * F.col("size")  # three times the size of the largest set similar by ``most`` alone
-    bounds = crowds.groupBy("head").agg(F.min("size").alias("least"), F.max(F.when(apart, spare)).alias("reach"))
+    bounds = crowds.groupBy("head").agg(
+        F.min("size").alias("least"),
+        F.max(F.when(apart, spare)).alias("reach"),
+        (F.count("*") * F.count_if(apart) <= F.sum(F.size("shingles"))).alias("few"),
+    )
     crowds = crowds.join(bounds, "head")
+    few, crowds = crowds.where("few").withColumn("meeting", F.col("head")), crowds.where("not few")
     small = crowds.where((spare >= 3 * F.col("least")) & (apart | (3 * F.col("size") <= F.col("reach"))))
     # Those that hold one of these shingles both meet again below.
     small = small.withColumn("meeting", F.col("head")).withColumn("beyond", F.lit(0).cast("long"))
 
-    pairs = crowds.select(F.col("head").alias("a"), F.col("member").alias("b"))
-    held = _beside(pairs, _sets(docs, sets, pairs, "shingles", _short), "shingles")
-    held = staged(docs.sparkSession, held.mapInArrow(lacking, "head long, member long, shingle long"), "shingle_beyond")
     need = F.greatest(F.lit(1), F.ceil((3 * (F.col("size") + F.col("least"))) / 7) - F.col("most"))
-    held = held.join(crowds.select("head", "member", "component", need.alias("need")), ["head", "member"])
+    held = crowds.select("head", "member", "component", need.alias("need"), F.explode("shingles").alias("shingle"))
     holders = held.groupBy("head", "shingle").agg(
         F.count("*").alias("holders"), F.bit_xor(F.xxhash64("member")).alias("members"), (F.min("component") < F.max("component")).alias("mixed")
     )
@@ -383,7 +407,7 @@ def _split(crowds: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     frequent = Window.partitionBy("head", "member").orderBy(F.desc("holders"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
     held = held.join(alike, ["head", "shingle"]).withColumn("so_far", F.sum("weight").over(frequent)).where("so_far >= need")
     met = held.select("head", "member", F.xxhash64("head", "shingle").alias("meeting"))
-    return crowds.drop("meeting").join(met, ["head", "member"]).unionByName(small)
+    return crowds.join(met, ["head", "member"]).unionByName(small).unionByName(few)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -444,11 +468,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # What a set may share with the head, and what it may share with others of the crowd beyond that.
     beyond = F.col("size") - F.coalesce("least", F.lit(0)) - F.when(F.col("crowd"), F.col("own")).otherwise(0)
     most = F.coalesce("most", F.least("size", "head_size")).alias("most")
-    apart = staged(spark, apart.select("meeting", "head", "crowd", "member", "size", "component", "main", most, beyond.alias("beyond")), "shingle_apart")
-    # A set may be in a crowd and in small meetings of one head; whatever it is in, its bounds hold.
-    crowds = apart.where("crowd").dropDuplicates(["head", "member"])
+    apart = staged(spark, apart.select("meeting", "head", "crowd", "member", "size", "component", "main", "own", most, beyond.alias("beyond")), "shingle_apart")
+    # Crowds of one component take one of their heads for all, so that a member meets it once.
+    crowds = apart.where("crowd")
+    crowds = crowds.drop("meeting", "head", "most").join(_central(crowds, sets), "main").where("member != head").dropDuplicates(["head", "member"])
+    crowds = staged(spark, _past_head(crowds, docs, sets), "shingle_beyond")
+    near = 7 * F.col("most") >= 3 * (F.col("size") + F.col("head_size"))
+    late = crowds.where(near & (F.col("component") != F.col("main"))).select(F.col("head").alias("a"), F.col("member").alias("b"))
+    crowds = crowds.withColumn("component", F.when(near, F.col("main")).otherwise(F.col("component")))
+    crowds = crowds.withColumn("beyond", F.col("size") - F.col("most") - F.col("own"))
     columns = ["meeting", "member", "size", "component", "main", "most", "beyond"]
-    apart = apart.where("not crowd").select(columns).union(_split(crowds, docs, sets).select(columns))
+    apart = apart.where("not crowd").select(columns).union(_split(crowds).select(columns))
     apart = staged(spark, apart.join(marked.select("member", *MARKS), "member"), "shingle_split")
     left, right = (apart.select("meeting", *(F.col(c).alias(f"{side}_{c}") for c in apart.columns if c != "meeting")) for side in ("a", "b"))
     differ = sum((F.bit_count(F.col(f"a_{m}").bitwiseXOR(F.col(f"b_{m}"))) for m in MARKS), F.lit(0))
@@ -459,10 +489,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = rest.where(fits(F.col("a_size"), F.col("b_size")) & (7 * differ <= F.col("a_size") + F.col("b_size")))
     rest = rest.select(F.least("a_member", "b_member").alias("a"), F.greatest("a_member", "b_member").alias("b"))
     rest = staged(spark, rest.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle_rest")
-    links = links.union(_compared(rest, docs, sets).where("linked").select("a", "b"))
-
-    groups = sets.join(connected(links).withColumnRenamed("node", "member"), "member", "left")
-    groups = groups.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "member"))
+    late = late.union(_compared(rest, docs, sets).where("linked").select("a", "b"))
+
+    # These links are few, and join whole components.
+    for end in ("a", "b"):
+        late = late.join(groups.select(F.col("member").alias(end), F.col("component").alias(f"{end}_component")), end, "left")
+    late = late.select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    joined = connected(late).select("node", F.col("component").alias("joined"))
+    groups = sets.join(groups, "member", "left").withColumn("node", F.coalesce("component", "member")).join(joined, "node", "left")
+    groups = groups.where("copies > 1 or component is not null or joined is not null").withColumn("component", F.coalesce("joined", "node"))
     groups = staged(spark, groups.select("member", "doc_id", "component"), "shingle_groups")
     smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = groups.join(smallest, "component").select("member", "component_id")
