@@ -489,7 +489,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rest = rest.where(fits(F.col("a_size"), F.col("b_size")) & (7 * differ <= F.col("a_size") + F.col("b_size")))
     rest = rest.select(F.least("a_member", "b_member").alias("a"), F.greatest("a_member", "b_member").alias("b"))
     rest = staged(spark, rest.distinct().join(pairs, ["a", "b"], "left_anti"), "shingle_rest")
-    late = late.union(_compared(rest, docs, sets).where("linked").select("a", "b"))
+    late = staged(spark, late.union(_compared(rest, docs, sets).where("linked").select("a", "b")), "shingle_late")
 
     # These links are few, and join whole components.
     for end in ("a", "b"):
